@@ -12,12 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.timestamps import parse_bar_timestamp
+from barlake.operators import approx, candles, generator, quality, rollups, series
 from barlake.operators.dedup import dedup_bars, silver_from_bronze
-from barlake.plans import jobs
+from barlake.plans import jobs, requests
 from barlake.schemas import BRONZE_FIELDS, DAY_COLS
 from barlake.sources import bronze as bronze_src
 from barlake.sources.lake import read_gold, read_silver, work_root
 from barlake.sources.tables import Tables
+from pyspark.sql.types import LongType, StringType, DoubleType, StructField, StructType
+
+# Side table of bronze records set aside for a missing or unparseable timestamp.
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("snapshot_id", LongType()),
+        StructField("year", StringType()),
+        StructField("month", StringType()),
+        StructField("day", StringType()),
+        StructField("raw_timestamp", StringType()),
+        StructField("asset_ticker", StringType()),
+        StructField("price_close", DoubleType()),
+        StructField("engine_metadata_load_id", LongType()),
+        StructField("reason", StringType()),
+    ]
+)
 
 
 def bronze_of(t: Tables) -> DataFrame:
@@ -84,3 +101,236 @@ def gold_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def gold_in_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The gold mart computed in one plan from the tables, without writing any layer."""
     return gold_of(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- candles and price series
+
+
+def daily_ohlc(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily candle per path day and asset."""
+    return candles.daily_ohlc(silver_of(Tables(spark, folder)))
+
+
+def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles per path day and asset."""
+    return candles.resampled_bars(silver_of(Tables(spark, folder)), 60)
+
+
+def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day close returns per asset."""
+    return candles.daily_returns(candles.daily_ohlc(silver_of(Tables(spark, folder))))
+
+
+def top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's five largest absolute returns."""
+    return candles.top_movers(candles.daily_returns(candles.daily_ohlc(silver_of(Tables(spark, folder)))))
+
+
+def daily_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted average close per path day and asset."""
+    return candles.daily_vwap(silver_of(Tables(spark, folder)))
+
+
+def daily_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Intraday volatility of minute log returns per path day and asset."""
+    return candles.daily_volatility(silver_of(Tables(spark, folder)))
+
+
+def ema_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential moving average (span 20) of the minute close per path day and asset."""
+    return series.ema_close(silver_of(Tables(spark, folder)), 20)
+
+
+def rolling_7day_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-calendar-day rolling mean of each asset's daily average price."""
+    return candles.rolling_mean_price(gold_of(Tables(spark, folder)), 7)
+
+
+def end_of_day_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset's closing mark for every calendar day through 2025-10-30."""
+    return candles.end_of_day_marks(silver_of(Tables(spark, folder)), "2025-10-30")
+
+
+def top_volume_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten assets by traded volume and their share of the day."""
+    return candles.top_volume_assets(gold_of(Tables(spark, folder)), 10)
+
+
+def forward_fill_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete minute series per path day and asset with the last close carried forward."""
+    return series.forward_fill_minutes(silver_of(Tables(spark, folder)))
+
+
+def minute_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute coverage and the longest gap per path day and asset."""
+    return series.minute_coverage_gaps(silver_of(Tables(spark, folder)))
+
+
+def walk_continuity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose open jumps more than 1% from the previous minute's close."""
+    return series.walk_continuity_check(silver_of(Tables(spark, folder)), 0.01)
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise correlation of minute returns per path day (at least 30 shared minutes)."""
+    return series.return_correlation(silver_of(Tables(spark, folder)), 30)
+
+
+# ---------------------------------------------------------------- roll-ups
+
+
+def weekly_asset_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold measures per ISO week and asset, from silver."""
+    return rollups.weekly_asset_metrics(silver_of(Tables(spark, folder)))
+
+
+def monthly_asset_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold measures per month and asset, from silver."""
+    return rollups.monthly_asset_metrics(silver_of(Tables(spark, folder)))
+
+
+def asset_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset over its whole history."""
+    return rollups.asset_lifetime_summary(silver_of(Tables(spark, folder)))
+
+
+def market_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One health line per path day of the whole flow."""
+    t = Tables(spark, folder)
+    bronze = bronze_of(t)
+    return rollups.market_daily_summary(t.snapshot_files, bronze, silver_from_bronze(bronze))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def records_of(t: Tables) -> DataFrame:
+    """Bar records with their object's path day."""
+    return bronze_src.records_with_day(t.bar_records, t.snapshot_files)
+
+
+def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze keys seen more than once in a day and whether their copies disagree."""
+    return quality.duplicate_conflicts(records_of(Tables(spark, folder)))
+
+
+def snapshot_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per object, how many of its keys arrive in another object of the same day."""
+    return quality.snapshot_overlap(records_of(Tables(spark, folder)))
+
+
+def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged record counts against records read, per object."""
+    t = Tables(spark, folder)
+    return quality.snapshot_reconciliation(t.snapshot_files, bronze_of(t))
+
+
+def bad_timestamp_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze records with missing or unparseable timestamps to a day-partitioned side
+    table and return the table."""
+    from barlake.sources.lake import overwrite_partitions
+
+    root = work_root(spark, "quarantine")
+    overwrite_partitions(quality.bad_timestamps(records_of(Tables(spark, folder))), root)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(root).select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def ohlc_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver bars breaking the shape of a price bar, one row per broken rule."""
+    return quality.ohlc_violations(silver_of(Tables(spark, folder)))
+
+
+def null_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and NaN values per path day and bronze field."""
+    return quality.null_field_profile(bronze_of(Tables(spark, folder)))
+
+
+def off_date_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows filed under a path day other than their own date."""
+    return quality.off_date_rows(silver_of(Tables(spark, folder)))
+
+
+def ticker_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker spellings differing only by case, width or outer white space."""
+    return quality.ticker_variants(Tables(spark, folder).bar_records)
+
+
+def unknown_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tickers matching no extractor slot."""
+    t = Tables(spark, folder)
+    return quality.unknown_tickers(t.bar_records, t.ticker_slots)
+
+
+def snapshot_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each object landed."""
+    return quality.snapshot_arrival_lag(Tables(spark, folder).snapshot_files)
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct bar keys per path day and the share dedup will drop."""
+    return approx.approx_distinct_keys(records_of(Tables(spark, folder)))
+
+
+def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raw tickers per path day."""
+    return approx.approx_distinct_tickers(records_of(Tables(spark, folder)))
+
+
+def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers holding at least 1% of all records."""
+    return approx.approx_heavy_tickers(Tables(spark, folder).bar_records, 0.01)
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile close per path day and asset."""
+    return approx.approx_price_quantiles(silver_of(Tables(spark, folder)))
+
+
+# ---------------------------------------------------------------- run requests
+
+
+def run_date_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-date arguments validated as the daily jobs do."""
+    return requests.run_date_check(Tables(spark, folder).run_requests)
+
+
+def run_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """One work item per requested run date."""
+    return requests.run_request_plan(Tables(spark, folder).run_requests)
+
+
+def run_request_precheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of every requested run."""
+    t = Tables(spark, folder)
+    return requests.run_request_precheck(t.run_requests, t.snapshot_files)
+
+
+# ---------------------------------------------------------------- generation
+
+GENERATED_FIRST_DAY = "2025-09-01"
+GENERATED_LAST_DAY = "2025-10-30"
+GENERATION_SEED = 20250901
+
+
+def minute_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active slot times every minute of 2025-09-01 to 2025-10-30."""
+    grid = generator.minute_grid(Tables(spark, folder).ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY)
+    return grid.select("slot_id", "asset_ticker", "day", "minute", "timestamp")
+
+
+def seeded_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """The generator's random draws per grid row for a fixed seed."""
+    grid = generator.minute_grid(Tables(spark, folder).ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY)
+    return generator.seeded_draws(grid, GENERATION_SEED).select(
+        "slot_id", "day", "minute", "start_price", "gap", "move", "wick_up", "wick_down", "volume", "load_id"
+    )
+
+
+def compound_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The compounding minute price walk per slot and day."""
+    grid = generator.minute_grid(Tables(spark, folder).ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY)
+    walk = generator.compound_prices(generator.seeded_draws(grid, GENERATION_SEED))
+    return walk.select("slot_id", "day", "minute", "start_price", "gap", "move", "price_open", "price_close")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,11 +20,14 @@ def normalize_ticker_text(text: str | None) -> str | None:
     return unicodedata.normalize("NFKC", text).strip().upper()
 
 
-@F.pandas_udf(StringType())
-def _normalize_series(values: pd.Series) -> pd.Series:
-    return values.map(normalize_ticker_text, na_action="ignore")
-
-
 def normalize_ticker(col: Column | str) -> Column:
     """Column form of :func:`normalize_ticker_text`; apply it after a ``distinct``."""
-    return _normalize_series(F.col(col) if isinstance(col, str) else col)
+
+    # Defined here so the function ships to the Python workers by value.
+    def normalize(values):
+        import unicodedata as ud
+
+        return values.map(lambda t: ud.normalize("NFKC", t).strip().upper(), na_action="ignore")
+
+    udf = F.pandas_udf(normalize, StringType())
+    return udf(F.col(col) if isinstance(col, str) else col)
