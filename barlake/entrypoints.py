@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from barlake.functions.timestamps import parse_bar_timestamp
-from barlake.operators import approx, candles, generator, quality, rollups, series
+from barlake.operators import approx, candles, generator, outliers, quality, rollups, series
 from barlake.operators.dedup import dedup_bars, silver_from_bronze
 from barlake.plans import jobs, requests
 from barlake.schemas import BRONZE_FIELDS, DAY_COLS
 from barlake.sources import bronze as bronze_src
-from barlake.sources.lake import read_gold, read_silver, work_root
+from barlake.sources import landing
+from barlake.sources.lake import read_gold, read_silver, work_root, write_gold, write_silver
 from barlake.sources.tables import Tables
-from pyspark.sql.types import LongType, StringType, DoubleType, StructField, StructType
+from barlake.streaming import bronze_stream, monitor
+from barlake.streaming import dedup as stream_dedup
 
 # Side table of bronze records set aside for a missing or unparseable timestamp.
 QUARANTINE_SCHEMA = StructType(
@@ -228,10 +231,8 @@ def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def bad_timestamp_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write bronze records with missing or unparseable timestamps to a day-partitioned side
     table and return the table."""
-    from barlake.sources.lake import overwrite_partitions
-
     root = work_root(spark, "quarantine")
-    overwrite_partitions(quality.bad_timestamps(records_of(Tables(spark, folder))), root)
+    landing.overwrite_partitions(quality.bad_timestamps(records_of(Tables(spark, folder))), root)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(root).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
@@ -334,3 +335,310 @@ def compound_prices(spark: SparkSession, folder: str) -> DataFrame:
     grid = generator.minute_grid(Tables(spark, folder).ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY)
     walk = generator.compound_prices(generator.seeded_draws(grid, GENERATION_SEED))
     return walk.select("slot_id", "day", "minute", "start_price", "gap", "move", "price_open", "price_close")
+
+
+# ---------------------------------------------------------------- landing and lake jobs
+
+LATE_CUTOFF = "2025-10-15 00:00:00"
+LANDED_COLUMNS = ["snapshot_id", *DAY_COLS, *BRONZE_FIELDS]
+
+
+def _landed_by(files: DataFrame, cutoff: str) -> DataFrame:
+    """Objects landed on or before ``cutoff``; an unknown landing time counts as after it."""
+    return files.where(F.col("landed_at").isNotNull() & (F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz")))
+
+
+def _land(t: Tables, files: DataFrame, bronze_root: str) -> None:
+    landing.land_snapshot_objects(t.bar_records, files, t.snapshot_text, bronze_root)
+
+
+def _busiest_day(files: DataFrame) -> tuple[str, str, str]:
+    """The path day with the most objects (the latest such day on ties)."""
+    row = (
+        files.groupBy(*DAY_COLS).count()
+        .orderBy(F.col("count").desc(), *[F.col(c).desc() for c in DAY_COLS])
+        .select(*DAY_COLS)
+        .first()
+    )
+    return tuple(row)
+
+
+def _latest_late_day(files: DataFrame, cutoff: str) -> tuple[str, str, str]:
+    """The latest path day that received an object after ``cutoff`` (else the latest day)."""
+    late = files.join(_landed_by(files, cutoff).select("snapshot_id"), "snapshot_id", "left_anti")
+    row = late.select(*DAY_COLS).orderBy(*[F.col(c).desc() for c in DAY_COLS]).first()
+    if row is None:
+        row = files.select(*DAY_COLS).orderBy(*[F.col(c).desc() for c in DAY_COLS]).first()
+    return tuple(row)
+
+
+def land_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every object under its bronze day prefix and read the bronze root back."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "bronze")
+    _land(t, t.snapshot_files, root)
+    return landing.with_snapshot_id(landing.read_bronze(spark, root), t.snapshot_files).select(*LANDED_COLUMNS)
+
+
+def bronze_to_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the records of one-line JSON array objects as JSON Lines objects under the same
+    day prefix, then read them back; other objects are not touched."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "bronze")
+    arrays = t.snapshot_files.where(F.col("layout") == "array")
+    records = t.bar_records.join(
+        arrays.select("snapshot_id", *DAY_COLS, landing.object_name().alias(landing.OBJECT_COL)), "snapshot_id"
+    )
+    landing.land_records(records, root)
+    return landing.with_snapshot_id(landing.read_bronze(spark, root), arrays).select(*LANDED_COLUMNS)
+
+
+def silver_lake_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver for every path day, then read the whole silver root back."""
+    return silver_backfill(spark, folder)
+
+
+def gold_lake_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver and gold for every path day, then read the whole gold root back."""
+    return gold_backfill(spark, folder)
+
+
+def gold_partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Day partitions of the written gold mart with row, asset and tick totals."""
+    return jobs.gold_partition_inventory(gold_backfill(spark, folder))
+
+
+def silver_day_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the busiest path day's objects, run the daily silver job for it, return the day."""
+    t = Tables(spark, folder)
+    day = _busiest_day(t.snapshot_files)
+    root = work_root(spark, "lake")
+    _land(t, t.snapshot_files.where(F.struct(*DAY_COLS) == F.struct(*[F.lit(v) for v in day])), f"{root}/bronze")
+    jobs.silver_day_job(spark, f"{root}/bronze", f"{root}/silver", "-".join(day))
+    return read_silver(spark, f"{root}/silver", day)
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run for the busiest path day: land, silver, gold; returns the day's gold."""
+    t = Tables(spark, folder)
+    day = _busiest_day(t.snapshot_files)
+    root = work_root(spark, "lake")
+    files = t.snapshot_files.where(F.struct(*DAY_COLS) == F.struct(*[F.lit(v) for v in day]))
+    report = jobs.daily_run(
+        spark, "-".join(day), lambda: _land(t, files, f"{root}/bronze"),
+        f"{root}/bronze", f"{root}/silver", f"{root}/gold",
+    )
+    if not report.ok:
+        raise RuntimeError(f"run {report.run_date} failed at {report.failed_step}: {report.error}")
+    return read_gold(spark, f"{root}/gold", day)
+
+
+def gold_day_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily silver and gold jobs for the busiest path day; returns that gold day."""
+    return daily_run(spark, folder)
+
+
+def backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every path day in date order, pausing after three days and leaving the next
+    day half written, then restart; returns the whole gold mart after the restart."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "lake")
+    bronze, silver, gold, state = (f"{root}/{n}" for n in ("bronze", "silver", "gold", "state"))
+    _land(t, t.snapshot_files, bronze)
+    days = [tuple(r) for r in t.snapshot_files.select(*DAY_COLS).distinct().collect()]
+    done = jobs.resumable_backfill(spark, days, bronze, silver, gold, state, max_days=3)
+    pending = sorted(set(days) - set(done))
+    if pending:
+        try:
+            jobs.silver_day_job(spark, bronze, silver, "-".join(pending[0]))
+        except Exception as exc:
+            if not jobs._is_missing_path(exc):
+                raise
+    jobs.resumable_backfill(spark, days, bronze, silver, gold, state)
+    return read_gold(spark, gold)
+
+
+def _history_then_all(spark: SparkSession, t: Tables, cutoff: str) -> tuple[str, str, str, str]:
+    """Build silver and gold from the objects landed by ``cutoff``, then land the rest."""
+    root = work_root(spark, "lake")
+    bronze, silver, gold = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
+    early = _landed_by(t.snapshot_files, cutoff)
+    _land(t, early, bronze)
+    jobs.silver_backfill_job(landing.read_bronze(spark, bronze), silver)
+    jobs.gold_backfill_job(spark, silver, gold)
+    late = t.snapshot_files.join(early.select("snapshot_id"), "snapshot_id", "left_anti")
+    _land(t, late, bronze)
+    return root, bronze, silver, gold
+
+
+def day_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Build history from objects landed by the cutoff, land the rest, rerun the latest day
+    that received late objects; returns the whole gold mart."""
+    t = Tables(spark, folder)
+    day = _latest_late_day(t.snapshot_files, LATE_CUTOFF)
+    _, bronze, silver, gold = _history_then_all(spark, t, LATE_CUTOFF)
+    jobs.silver_day_job(spark, bronze, silver, "-".join(day))
+    jobs.gold_day_job(spark, silver, gold, "-".join(day))
+    return read_gold(spark, gold)
+
+
+def late_days(t: Tables, cutoff: str) -> DataFrame:
+    """Path days that received objects after ``cutoff``, with their late objects, latest known
+    landing time and bronze records across all objects of the day."""
+    files = t.snapshot_files
+    late = files.join(_landed_by(files, cutoff).select("snapshot_id"), "snapshot_id", "left_anti")
+    listed = late.groupBy(*DAY_COLS).agg(
+        F.count(F.lit(1)).alias("late_objects"), F.max("landed_at").alias("latest_landed_at")
+    )
+    records = bronze_of(t).groupBy(*DAY_COLS).agg(F.count(F.lit(1)).alias("records"))
+    return listed.join(records, DAY_COLS, "left").select(
+        *DAY_COLS, "late_objects", "latest_landed_at", F.coalesce("records", F.lit(0)).alias("records")
+    )
+
+
+def late_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """List the days with late objects and rerun silver and gold for exactly those days."""
+    t = Tables(spark, folder)
+    listing = late_days(t, LATE_CUTOFF)
+    days = [tuple(r) for r in listing.select(*DAY_COLS).collect()]
+    _, bronze, silver, gold = _history_then_all(spark, t, LATE_CUTOFF)
+    jobs.rerun_days(spark, bronze, silver, gold, days)
+    return listing
+
+
+def gold_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the late days' fresh gold into a mart built from early objects, twice; returns
+    the mart."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "lake")
+    early = _landed_by(t.snapshot_files, LATE_CUTOFF)
+    early_t_gold = jobs.gold_from_silver(
+        silver_from_bronze(bronze_src.bronze_scan(t.bar_records, early, t.snapshot_text))
+    )
+    write_gold(early_t_gold, f"{root}/gold")
+    days = late_days(t, LATE_CUTOFF).select(*DAY_COLS)
+    batch = gold_of(t).join(days, DAY_COLS, "left_semi")
+    jobs.merge_gold_days(batch, f"{root}/gold")
+    jobs.merge_gold_days(batch, f"{root}/gold")
+    return read_gold(spark, f"{root}/gold")
+
+
+def gold_silver_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit gold built from early objects against a fresh aggregation of silver built from
+    all objects."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "lake")
+    early = _landed_by(t.snapshot_files, LATE_CUTOFF)
+    write_gold(
+        jobs.gold_from_silver(silver_from_bronze(bronze_src.bronze_scan(t.bar_records, early, t.snapshot_text))),
+        f"{root}/gold",
+    )
+    write_silver(silver_of(t), f"{root}/silver")
+    expected = jobs.gold_from_silver(read_silver(spark, f"{root}/silver"))
+    return jobs.audit_gold(read_gold(spark, f"{root}/gold"), expected)
+
+
+def silver_day_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to silver when the objects landed after the cutoff are added."""
+    t = Tables(spark, folder)
+    early = _landed_by(t.snapshot_files, LATE_CUTOFF)
+    before = silver_from_bronze(bronze_src.bronze_scan(t.bar_records, early, t.snapshot_text))
+    return jobs.silver_diff(before, silver_of(t))
+
+
+def ticker_slot_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot listing windows against the days with silver bars, 2025-09-01 to 2025-10-30."""
+    t = Tables(spark, folder)
+    return quality.ticker_slot_coverage(t.ticker_slots, silver_of(t), GENERATED_FIRST_DAY, GENERATED_LAST_DAY)
+
+
+def bar_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score bars from 2025-10-15 on against each asset's model of the earlier days."""
+    return outliers.bar_outlier_scores(silver_of(Tables(spark, folder)), "2025-10-15")
+
+
+def generate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate seeded bars for every slot and day, land one bronze object per day, and read
+    the bronze records back."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "bronze")
+    bars = generator.generate_bars(t.ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY, GENERATION_SEED)
+    landing.land_records(_as_objects(bars), root)
+    return landing.read_bronze(spark, root).select(*BRONZE_FIELDS)
+
+
+def _as_objects(bars: DataFrame) -> DataFrame:
+    """Generated bars addressed to one bronze object per day."""
+    return bars.select(
+        F.date_format("day", "yyyy").alias("year"),
+        F.date_format("day", "MM").alias("month"),
+        F.date_format("day", "dd").alias("day"),
+        F.concat(F.lit("snapshot_generated_"), F.date_format("day", "yyyyMMdd"), F.lit(".json")).alias(
+            landing.OBJECT_COL
+        ),
+        *BRONZE_FIELDS,
+    )
+
+
+def generated_day_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate 2025-09-01, land it, run its silver and gold jobs, and return its gold."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "lake")
+    run_date = GENERATED_FIRST_DAY
+    bars = generator.generate_bars(t.ticker_slots, run_date, run_date, GENERATION_SEED)
+    landing.land_records(_as_objects(bars), f"{root}/bronze")
+    jobs.silver_day_job(spark, f"{root}/bronze", f"{root}/silver", run_date)
+    jobs.gold_day_job(spark, f"{root}/silver", f"{root}/gold", run_date)
+    return read_gold(spark, f"{root}/gold", tuple(run_date.split("-")))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_lake(spark: SparkSession, folder: str) -> str:
+    """Land the objects known by the cutoff, run the stream, land the rest, run it again from
+    its checkpoint; returns the lake root."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "stream")
+    bronze = f"{root}/bronze"
+    early = _landed_by(t.snapshot_files, LATE_CUTOFF)
+    late = t.snapshot_files.join(early.select("snapshot_id"), "snapshot_id", "left_anti")
+    for wave in (early, late):
+        _land(t, wave, bronze)
+        query = bronze_stream.start_lake_stream(
+            spark, bronze, f"{root}/state", f"{root}/silver", f"{root}/gold", f"{root}/checkpoint",
+            max_files_per_trigger=8,
+        )
+        query.awaitTermination()
+    return root
+
+
+def streaming_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver kept current by the bronze stream, after all objects have arrived."""
+    return read_silver(spark, f"{_stream_lake(spark, folder)}/silver")
+
+
+def streaming_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold kept current by the bronze stream, after all objects have arrived."""
+    return read_gold(spark, f"{_stream_lake(spark, folder)}/gold")
+
+
+def streaming_snapshot_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects and records landed per hour, computed by the landing-feed stream."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "monitor")
+    manifest = monitor.object_manifest(t.snapshot_files, bronze_of(t))
+    manifest.write.mode("overwrite").parquet(f"{root}/manifest")
+    query = monitor.start_landing_monitor(spark, f"{root}/manifest", f"{root}/windows", f"{root}/checkpoint")
+    query.awaitTermination()
+    return monitor.latest_windows(spark, f"{root}/windows")
+
+
+def streaming_watermark_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars deduplicated on ticker and minute by the watermarked bronze stream."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "dedup-stream")
+    _land(t, t.snapshot_files, f"{root}/bronze")
+    query = stream_dedup.start_watermark_dedup(spark, f"{root}/bronze", f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")

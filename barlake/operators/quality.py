@@ -197,3 +197,34 @@ def snapshot_arrival_lag(snapshot_files: DataFrame) -> DataFrame:
         (F.timestamp_diff("MICROSECOND", "run_ts", "landed_at") / 1e6).alias("lag_seconds"),
         F.datediff(F.to_date("landed_at"), path_date()).alias("days_after"),
     )
+
+
+def ticker_slot_coverage(ticker_slots: DataFrame, silver: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Per slot ticker and day of [first_day, last_day]: slots listed that day against silver
+    rows with exactly that asset; ``ok``, ``missing`` (listed, no bars) or ``unlisted``."""
+    from barlake.operators.generator import active_slot_days
+
+    listed = (
+        active_slot_days(ticker_slots, first_day, last_day)
+        .groupBy("asset_ticker", "day")
+        .agg(F.count(F.lit(1)).cast("int").alias("active_slots"))
+    )
+    tickers = ticker_slots.select(F.col("asset_ticker").alias("asset")).distinct()
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    bars = (
+        silver.withColumn("_d", path_date())
+        .where(F.col("_d").between(lo, hi))
+        .join(tickers, "asset", "left_semi")
+        .groupBy(F.col("asset").alias("asset_ticker"), F.col("_d").alias("day"))
+        .agg(F.count(F.lit(1)).alias("silver_rows"))
+    )
+    both = listed.join(bars, ["asset_ticker", "day"], "full_outer")
+    slots = F.coalesce("active_slots", F.lit(0)).cast("int")
+    rows = F.coalesce("silver_rows", F.lit(0)).cast("long")
+    return both.select(
+        "asset_ticker",
+        "day",
+        slots.alias("active_slots"),
+        rows.alias("silver_rows"),
+        F.when((slots > 0) & (rows > 0), "ok").when(slots > 0, "missing").otherwise("unlisted").alias("status"),
+    )

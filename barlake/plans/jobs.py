@@ -134,3 +134,123 @@ def daily_run(
             ("gold", lambda: gold_day_job(spark, silver_root, gold_root, run_date)),
         ],
     )
+
+
+def _is_missing_path(exc: Exception) -> bool:
+    cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    return bool(cond and cond() == "PATH_NOT_FOUND")
+
+
+def completed_days(spark: SparkSession, state_root: str) -> set[tuple[str, str, str]]:
+    """Days recorded as complete in a backfill's progress log (a small table of day keys)."""
+    try:
+        log_df = spark.read.schema("year string, month string, day string").parquet(f"{state_root}/completed")
+    except Exception as exc:
+        if _is_missing_path(exc):
+            return set()
+        raise
+    return {tuple(r) for r in log_df.distinct().collect()}
+
+
+def mark_complete(spark: SparkSession, state_root: str, day: Sequence[str]) -> None:
+    """Append one day to the progress log; recording a day twice is harmless."""
+    row = spark.createDataFrame([tuple(day)], "year string, month string, day string")
+    row.coalesce(1).write.mode("append").parquet(f"{state_root}/completed")
+
+
+def resumable_backfill(
+    spark: SparkSession,
+    days: Sequence[Sequence[str]],
+    bronze_root: str,
+    silver_root: str,
+    gold_root: str,
+    state_root: str,
+    max_days: int | None = None,
+) -> list[tuple[str, str, str]]:
+    """Run silver, then gold, for each day oldest first, skipping days already complete.
+
+    A day is recorded as complete only after both of its partitions are written, so a day
+    interrupted half way is redone from scratch on restart; dynamic overwrite means the redo
+    leaves no rows of the earlier attempt. ``max_days`` stops after that many newly completed
+    days (a planned pause). Returns the days completed by this call.
+    """
+    done = completed_days(spark, state_root)
+    finished: list[tuple[str, str, str]] = []
+    for day in sorted(tuple(d) for d in days):
+        if day in done:
+            continue
+        if max_days is not None and len(finished) >= max_days:
+            break
+        run_date = "-".join(day)
+        try:
+            silver_day_job(spark, bronze_root, silver_root, run_date)
+            gold_day_job(spark, silver_root, gold_root, run_date)
+        except Exception as exc:
+            # A day whose objects hold no records has no silver, and so no gold, partition.
+            if not _is_missing_path(exc):
+                raise
+        mark_complete(spark, state_root, day)
+        finished.append(day)
+    return finished
+
+
+def merge_gold_days(batch: DataFrame, gold_root: str) -> None:
+    """Merge freshly computed gold days into a mart: every day present in ``batch`` replaces
+    all of that day's rows (assets missing from the batch disappear), other days stay.
+    Merging the same batch again changes nothing."""
+    write_gold(batch, gold_root)
+
+
+MEASURES = ["avg_daily_price", "max_daily_price", "min_daily_price", "total_daily_volume", "total_ticks_processed"]
+
+
+def audit_gold(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Every path day and asset where a stored gold mart disagrees with the expected one:
+    ``missing`` (expected only), ``extra`` (stored only) or ``differs`` (some measure differs,
+    null equal to null and NaN equal to NaN). A null asset is a group."""
+    s = stored.select(*DAY_COLS, "asset", *[F.col(m).alias(f"s_{m}") for m in MEASURES], F.lit(True).alias("_s"))
+    e = expected.select(*DAY_COLS, "asset", *[F.col(m).alias(f"e_{m}") for m in MEASURES], F.lit(True).alias("_e"))
+    cond = [s[c] == e[c] for c in DAY_COLS] + [s["asset"].eqNullSafe(e["asset"])]
+    joined = s.join(e, cond, "full_outer")
+    differs = F.lit(False)
+    for m in MEASURES:
+        differs = differs | ~F.col(f"s_{m}").eqNullSafe(F.col(f"e_{m}"))
+    status = (
+        F.when(F.col("_s").isNull(), "missing").when(F.col("_e").isNull(), "extra").when(differs, "differs")
+    )
+    return joined.select(
+        *[F.coalesce(s[c], e[c]).alias(c) for c in DAY_COLS],
+        F.when(F.col("_s").isNotNull(), s["asset"]).otherwise(e["asset"]).alias("asset"),
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())
+
+
+SILVER_KEY = [*DAY_COLS, "asset", "timestamp"]
+SILVER_VALUES = ["price_open", "price_high", "price_low", "price", "volume", "engine_metadata_load_id"]
+
+
+def silver_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Inserted, deleted and updated silver bars between two versions, keyed by path day, asset
+    and timestamp (rows with a null asset or timestamp take no part). Unchanged bars are absent."""
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        keyed = df.where(F.col("asset").isNotNull() & F.col("timestamp").isNotNull())
+        return keyed.select(*SILVER_KEY, *[F.col(c).alias(f"{tag}_{c}") for c in SILVER_VALUES], F.lit(True).alias(f"_{tag}"))
+
+    joined = side(before, "o").join(side(after, "n"), SILVER_KEY, "full_outer")
+    changed = F.lit(False)
+    for c in SILVER_VALUES:
+        changed = changed | ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    change = F.when(F.col("_o").isNull(), "insert").when(F.col("_n").isNull(), "delete").when(changed, "update")
+    return joined.select(
+        *SILVER_KEY, change.alias("change"), F.col("o_price").alias("old_price"), F.col("n_price").alias("new_price")
+    ).where(F.col("change").isNotNull())
+
+
+def gold_partition_inventory(gold: DataFrame) -> DataFrame:
+    """Day partitions of a gold mart with their rows, non-null assets and tick totals."""
+    return gold.groupBy(*DAY_COLS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("asset").alias("assets"),
+        F.sum("total_ticks_processed").cast("long").alias("ticks"),
+    )

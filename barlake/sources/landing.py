@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import BRONZE_FIELDS, DAY_COLS
 from barlake.sources.bronze import parse_json_lines
-from barlake.sources.lake import day_path
+from barlake.sources.lake import day_path, overwrite_partitions
 
 OBJECT_COL = "object"
 _LAYOUT = DAY_COLS + [OBJECT_COL]
+__all__ = [
+    "OBJECT_COL",
+    "land_records",
+    "land_snapshot_objects",
+    "land_text",
+    "object_name",
+    "overwrite_partitions",
+    "read_bronze",
+    "with_snapshot_id",
+]
+
 _PATH_REGEX = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/object=([^/]+)/[^/]+$"
 
 
