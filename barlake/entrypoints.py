@@ -606,8 +606,7 @@ def _stream_lake(spark: SparkSession, folder: str) -> str:
     for wave in (early, late):
         _land(t, wave, bronze)
         query = bronze_stream.start_lake_stream(
-            spark, bronze, f"{root}/state", f"{root}/silver", f"{root}/gold", f"{root}/checkpoint",
-            max_files_per_trigger=8,
+            spark, bronze, f"{root}/state", f"{root}/silver", f"{root}/gold", f"{root}/checkpoint"
         )
         query.awaitTermination()
     return root

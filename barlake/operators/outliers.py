@@ -9,10 +9,11 @@ against a table with one row per asset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.candles import DAY_ASSET, path_date, timed_bars
+from barlake.operators.series import previous_minute
 
 # Scale that makes the MAD of normally distributed values estimate their standard deviation.
 MAD_SCALE = 1.4826
@@ -21,9 +22,8 @@ MAD_SCALE = 1.4826
 def _with_features(silver: DataFrame) -> DataFrame:
     bars = timed_bars(silver)
     usable = F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0)
-    w = Window.partitionBy(*DAY_ASSET).orderBy("timestamp")
-    prev = F.lag(F.when(usable, F.col("price"))).over(w)
-    adjacent = F.lag("timestamp").over(w) == F.col("timestamp") - F.expr("INTERVAL 1 MINUTE")
+    bars = bars.withColumn("_usable_price", F.when(usable, F.col("price")))
+    prev = previous_minute("_usable_price")
     return bars.select(
         *DAY_ASSET,
         "timestamp",
@@ -31,7 +31,7 @@ def _with_features(silver: DataFrame) -> DataFrame:
         path_date().alias("_date"),
         usable.alias("usable"),
         F.when(usable, F.log("price")).alias("log_price"),
-        F.when(usable & adjacent & prev.isNotNull(), F.log(F.col("price") / prev)).alias("ret"),
+        F.when(usable & prev.isNotNull(), F.log(F.col("price") / prev)).alias("ret"),
     )
 
 

@@ -104,16 +104,22 @@ def minute_coverage_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-def _previous_minute(df: DataFrame, value: str) -> Column:
-    """``value`` of the bar exactly one minute earlier on the same path day and asset, or null."""
-    w = Window.partitionBy(*DAY_ASSET).orderBy("timestamp")
-    adjacent = F.lag("timestamp").over(w) == F.col("timestamp") - F.expr("INTERVAL 1 MINUTE")
-    return F.when(adjacent, F.lag(value).over(w))
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def previous_minute(value: str) -> Column:
+    """``value`` of the bar exactly one minute earlier on the same path day and asset, or null.
+
+    A range frame of exactly sixty seconds back on the microsecond clock finds that bar in the
+    same window as the current one, without a self-join."""
+    micros = F.timestamp_diff("MICROSECOND", _EPOCH, F.col("timestamp"))
+    w = Window.partitionBy(*DAY_ASSET).orderBy(micros).rangeBetween(-60_000_000, -60_000_000)
+    return F.first(value).over(w)
 
 
 def walk_continuity_check(silver: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Bars whose open jumps more than ``threshold`` away from the close one minute earlier."""
-    rows = timed_bars(silver).withColumn("prev_close", _previous_minute(timed_bars(silver), "price"))
+    rows = timed_bars(silver).withColumn("prev_close", previous_minute("price"))
     ok = (
         F.col("prev_close").isNotNull() & ~F.isnan("prev_close") & (F.col("prev_close") != 0)
         & F.col("price_open").isNotNull() & ~F.isnan("price_open")
@@ -129,9 +135,8 @@ def walk_continuity_check(silver: DataFrame, threshold: float = 0.01) -> DataFra
 def minute_returns(silver: DataFrame) -> DataFrame:
     """Log return of each bar against the bar exactly one minute earlier (both positive prices)."""
     rows = positive_prices(silver)
-    prev = _previous_minute(rows, "price")
     return (
-        rows.withColumn("ret", F.log(F.col("price") / prev))
+        rows.withColumn("ret", F.log(F.col("price") / previous_minute("price")))
         .where(F.col("ret").isNotNull())
         .select(*DAY_ASSET, "timestamp", "ret")
     )

@@ -27,15 +27,13 @@ _BLANK = r"^\s*$"
 def _line_items(line: Column) -> Column:
     """The JSON texts of the records a line holds, or ``[null]`` for a line that is not one."""
     trimmed = F.regexp_replace(line, r"^\s+", "")
-    # Wrapping the line in brackets makes Spark's parser reject trailing text: the wrapped text
-    # is a valid one-element array exactly when the line is one JSON value.
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
-    single = wrapped.isNotNull() & (F.size(wrapped) == 1)
-    value = F.element_at(wrapped, 1)
-    elements = F.from_json(value, "array<string>")
+    # Wrapped in brackets, the line is a valid one-element array exactly when it holds one
+    # JSON value and nothing after it: Spark's parser alone would ignore trailing text.
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    elements = F.from_json(line, "array<string>")
     all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
     return (
-        F.when(single & trimmed.startswith("{"), F.array(value))
+        F.when(single & trimmed.startswith("{"), F.array(line))
         .when(single & trimmed.startswith("[") & all_objects, elements)
         .otherwise(F.array(F.lit(None).cast("string")))
     )
@@ -49,15 +47,17 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = [c for c in df.columns if c != line_col]
     line = F.col(line_col)
+    # Records are parsed inside the array, before the explode, so each is parsed once rather
+    # than once per extracted field.
+    records = F.transform(_line_items(line), lambda item: F.from_json(item, BRONZE_SCHEMA))
     items = (
         df.where(line.isNotNull() & ~line.rlike(_BLANK))
-        .select(*keep, F.posexplode(_line_items(line)).alias("_pos", "_item"))
+        .select(*keep, F.posexplode(records).alias("_pos", "_record"))
     )
-    record = F.from_json(F.col("_item"), BRONZE_SCHEMA)
     return items.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
-        *[record.getField(f).alias(f) for f in BRONZE_FIELDS],
+        *[F.col("_record").getField(f).alias(f) for f in BRONZE_FIELDS],
     )
 
 

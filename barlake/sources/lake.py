@@ -23,9 +23,14 @@ def day_path(root: str, year: str, month: str, day: str) -> str:
 
 
 def overwrite_partitions(df: DataFrame, root: str, keys: Sequence[str] = tuple(DAY_COLS)) -> None:
-    """Write ``df`` as Parquet under ``root``, replacing only the partitions it holds."""
+    """Write ``df`` as Parquet under ``root``, replacing only the partitions it holds.
+
+    Rows are rebalanced by the partition keys first, so each partition is written as a few
+    right-sized files rather than one small file per upstream task; adaptive execution splits
+    a partition that is too large into several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)

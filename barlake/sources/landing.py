@@ -40,9 +40,13 @@ def object_name(object_key: str = "object_key") -> F.Column:
 
 def land_records(records: DataFrame, bronze_root: str) -> None:
     """Write bar records as JSON Lines objects; ``records`` has the day columns, ``object``
-    and the eight bronze fields. Each object present is replaced; other objects stay."""
+    and the eight bronze fields. Each object present is replaced; other objects stay.
+
+    Records are rebalanced by object, so an object is one file unless it is large, in which
+    case adaptive execution splits it into several parts that are read in parallel."""
     (
         records.select(*_LAYOUT, *BRONZE_FIELDS)
+        .hint("rebalance", *_LAYOUT)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_LAYOUT)
