@@ -104,15 +104,13 @@ def minute_coverage_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def previous_minute(value: str) -> Column:
     """``value`` of the bar exactly one minute earlier on the same path day and asset, or null.
 
     A range frame of exactly sixty seconds back on the microsecond clock finds that bar in the
     same window as the current one, without a self-join."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, F.col("timestamp"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp"))
     w = Window.partitionBy(*DAY_ASSET).orderBy(micros).rangeBetween(-60_000_000, -60_000_000)
     return F.first(value).over(w)
 
