@@ -153,9 +153,7 @@ def return_correlation(silver: DataFrame, min_overlap: int = 30, block_size: int
     products in one pandas batch. No task ever holds more than two blocks of series, and no
     row is emitted per pair and minute.
     """
-    rets = minute_returns(silver).select(
-        *DAY_ASSET, (F.hour("timestamp") * 60 + F.minute("timestamp")).alias("minute"), "ret"
-    )
+    rets = minute_returns(silver).select(*DAY_ASSET, F.col("timestamp").alias("minute"), "ret")
     assets = rets.select(*DAY_ASSET).distinct()
     per_day = F.count(F.lit(1)).over(Window.partitionBy(*DAY_COLS))
     blocks = (

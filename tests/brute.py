@@ -204,3 +204,38 @@ def same(a, b, rel: float = 1e-9) -> bool:
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
     return a == b
+
+
+_silver_cache: dict = {}
+
+
+def silver_cached(folder: str) -> list[dict]:
+    if folder not in _silver_cache:
+        _silver_cache[folder] = silver(folder)
+    return _silver_cache[folder]
+
+
+def assert_same_table(got_rows, want: dict, key: list[str], cols: list[str], rel: float = 1e-9) -> None:
+    """Compare Spark rows with expected ``{key tuple: {col: value}}``, NaN equal to NaN."""
+    got = {}
+    for r in got_rows:
+        k = tuple(r[c] for c in key)
+        assert k not in got, f"duplicate key {k}"
+        got[k] = r
+    missing = set(want) - set(got)
+    extra = set(got) - set(want)
+    assert not missing and not extra, (sorted(missing, key=str)[:5], sorted(extra, key=str)[:5])
+    for k, exp in want.items():
+        for c in cols:
+            assert same(got[k][c], exp[c], rel), (k, c, got[k][c], exp[c])
+
+
+def group(rows, key_fn):
+    out: dict = {}
+    for r in rows:
+        out.setdefault(key_fn(r), []).append(r)
+    return out
+
+
+def is_num(v) -> bool:
+    return v is not None and not (isinstance(v, float) and math.isnan(v))
