@@ -89,7 +89,8 @@ def _records(folder):
 
 
 def _bar_records_with_day(folder):
-    return [r for r in _records(folder) if r["snapshot_id"] in _array_or_lines(folder)]
+    keep = _array_or_lines(folder)
+    return [r for r in _records(folder) if r["snapshot_id"] in keep]
 
 
 def _array_or_lines(folder):
