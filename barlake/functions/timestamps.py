@@ -36,3 +36,12 @@ def minute_text(day: Column, minute: Column) -> Column:
         F.floor(minute / 60).cast("int"),
         (minute % 60).cast("int"),
     )
+
+
+# DuckDB statement of timestamp parsing over the distinct raw texts, used to test the rule.
+PARSE_BAR_TIMESTAMP_SQL = """
+select raw,
+       case when regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
+            then try_strptime(raw, '%Y-%m-%d %H:%M:%S') end as parsed
+from (select distinct "timestamp" as raw from bar_records)
+"""

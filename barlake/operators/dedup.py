@@ -53,3 +53,20 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
 def stamp_day(df: DataFrame, year: str, month: str, day: str) -> DataFrame:
     """Set the partition columns to the run date, whatever the rows' own dates."""
     return df.withColumns({"year": F.lit(year), "month": F.lit(month), "day": F.lit(day)})
+
+
+# DuckDB statement of bar deduplication over the input tables, used to test dedup_bars.
+BAR_DEDUP_SQL = """
+with ranked as (
+    select f.year, f.month, f.day, b.asset_ticker, b."timestamp", b.snapshot_id,
+           b.price_open, b.price_high, b.price_low, b.price_close, b.volume_24h, b.engine_metadata_load_id,
+           row_number() over (
+               partition by f.year, f.month, f.day, b.asset_ticker, b."timestamp"
+               order by b.engine_metadata_load_id desc nulls last, b.price_close desc nulls last,
+                        b.price_open desc nulls last, b.price_high desc nulls last,
+                        b.price_low desc nulls last, b.volume_24h desc nulls last, b.snapshot_id desc
+           ) as rank
+    from bar_records b join snapshot_files f using (snapshot_id)
+)
+select * exclude (rank) from ranked where rank = 1
+"""

@@ -117,3 +117,22 @@ def minute_bars(walk: DataFrame) -> DataFrame:
 def generate_bars(ticker_slots: DataFrame, first_day: str, last_day: str, seed: int) -> DataFrame:
     """Seeded bronze records for all active slots and days, with ``day`` and ``slot_id``."""
     return minute_bars(compound_prices(seeded_draws(minute_grid(ticker_slots, first_day, last_day), seed)))
+
+
+# DuckDB statement of the minute grid for 2025-09-01 to 2025-10-30, used to test minute_grid.
+MINUTE_GRID_SQL = """
+with slot_days as (
+    select slot_id, asset_ticker,
+           unnest(generate_series(greatest(listed_on, date '2025-09-01'),
+                                  least(coalesce(delisted_on, date '2025-10-30'), date '2025-10-30'),
+                                  interval 1 day))::date as day
+    from ticker_slots
+    where greatest(listed_on, date '2025-09-01') <= least(coalesce(delisted_on, date '2025-10-30'), date '2025-10-30')
+),
+minutes as (
+    select slot_id, asset_ticker, day, unnest(range(0, 1440))::int as minute from slot_days
+)
+select slot_id, asset_ticker, day, minute,
+       strftime(day + to_minutes(minute::bigint), '%Y-%m-%d %H:%M:00') as "timestamp"
+from minutes
+"""

@@ -228,3 +228,43 @@ def ticker_slot_coverage(ticker_slots: DataFrame, silver: DataFrame, first_day:
         rows.alias("silver_rows"),
         F.when((slots > 0) & (rows > 0), "ok").when(slots > 0, "missing").otherwise("unlisted").alias("status"),
     )
+
+
+# DuckDB statements of the same results over the input tables, used to test the jobs above.
+RECORDS_WITH_DAY_SQL = """
+select b.*, f.year, f.month, f.day
+from bar_records b join snapshot_files f using (snapshot_id)
+"""
+
+DUPLICATE_CONFLICTS_SQL = f"""
+select year, month, day, asset_ticker, "timestamp",
+       count(*)::bigint as copies,
+       count(distinct row(price_open, price_high, price_low, price_close, volume_24h, engine_metadata_load_id))::bigint as variants,
+       count(distinct snapshot_id)::bigint as objects
+from ({RECORDS_WITH_DAY_SQL})
+group by year, month, day, asset_ticker, "timestamp"
+having count(*) >= 2
+"""
+
+SNAPSHOT_OVERLAP_SQL = f"""
+with keyed as (
+    select snapshot_id, year, month, day, asset_ticker, "timestamp", count(*) as n
+    from ({RECORDS_WITH_DAY_SQL})
+    group by all
+),
+shared as (
+    select *, count(*) over (partition by year, month, day, asset_ticker, "timestamp") >= 2 as is_shared
+    from keyed
+)
+select snapshot_id, year, month, day,
+       sum(n)::bigint as records, count(*)::bigint as keys, count(*) filter (where is_shared)::bigint as shared_keys
+from shared
+group by snapshot_id, year, month, day
+"""
+
+SNAPSHOT_ARRIVAL_LAG_SQL = """
+select snapshot_id, year, month, day, run_kind,
+       epoch_us(landed_at - run_ts) / 1e6 as lag_seconds,
+       (landed_at::date - make_date(year::int, month::int, day::int))::int as days_after
+from snapshot_files
+"""

@@ -55,3 +55,48 @@ def run_request_precheck(run_requests: DataFrame, snapshot_files: DataFrame) ->
         F.when(~F.col("valid"), "invalid_date").when(n == 0, "no_input").otherwise("ready").alias("outcome"),
         F.when(F.col("valid"), n).otherwise(F.lit(0).cast("long")).alias("objects"),
     )
+
+
+# DuckDB statements of the same results over the input tables, used to test the jobs above.
+RUN_DATE_CHECK_SQL = """
+with parsed as (
+    select request_id,
+           case when regexp_full_match(run_date_arg, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                     and split_part(run_date_arg, '-', 1) <> '0000'
+                then try_strptime(split_part(run_date_arg, '-', 1) || '-'
+                                  || lpad(split_part(run_date_arg, '-', 2), 2, '0') || '-'
+                                  || lpad(split_part(run_date_arg, '-', 3), 2, '0'), '%Y-%m-%d')::date
+           end as run_date
+    from run_requests
+)
+select request_id, run_date is not null as valid, run_date,
+       strftime(run_date, '%Y') as year, strftime(run_date, '%m') as month, strftime(run_date, '%d') as day
+from parsed
+"""
+
+RUN_REQUEST_PLAN_SQL = f"""
+with checked as ({RUN_DATE_CHECK_SQL}),
+valid as (
+    select c.run_date, r.target, r.requested_at
+    from checked c join run_requests r using (request_id)
+    where c.valid
+)
+select run_date,
+       count(*)::bigint as requests,
+       bool_or(target in ('silver', 'all')) as needs_silver,
+       bool_or(target in ('silver', 'gold', 'all')) as needs_gold,
+       max(requested_at) as last_requested_at
+from valid
+group by run_date
+"""
+
+RUN_REQUEST_PRECHECK_SQL = f"""
+with checked as ({RUN_DATE_CHECK_SQL}),
+objects as (select year, month, day, count(*)::bigint as n from snapshot_files group by all)
+select c.request_id, c.run_date, r.target,
+       case when not c.valid then 'invalid_date' when coalesce(o.n, 0) = 0 then 'no_input' else 'ready' end as outcome,
+       case when c.valid then coalesce(o.n, 0) else 0 end::bigint as objects
+from checked c
+join run_requests r using (request_id)
+left join objects o on o.year = c.year and o.month = c.month and o.day = c.day
+"""
