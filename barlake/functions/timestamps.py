@@ -28,6 +28,27 @@ def parse_bar_timestamp(raw: Column | str) -> Column:
     return F.when(raw.rlike(BAR_TIME_REGEX) & (part(1, 4) > 0), stamp)
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, without any time zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
+
+
+def ntz_as_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals a TIMESTAMP_NTZ (for event-time watermarks,
+    which need a TIMESTAMP); independent of the session time zone."""
+    return F.timestamp_micros(ntz_micros(ts))
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """The UTC wall clock of a TIMESTAMP as TIMESTAMP_NTZ; the inverse of :func:`ntz_as_instant`."""
+    micros = F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), ts)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
+
+
 def minute_text(day: Column, minute: Column) -> Column:
     """Render minute ``minute`` (0-1439) of date ``day`` as ``yyyy-MM-dd HH:mm:00``."""
     return F.format_string(

@@ -24,7 +24,8 @@ def day_partials(silver: DataFrame) -> DataFrame:
 
 def weekly_asset_metrics(silver: DataFrame) -> DataFrame:
     """Gold measures per ISO week (starting Monday) and asset, from silver, with active days."""
-    parts = day_partials(silver).withColumn("week_start", F.date_trunc("week", "_date").cast("date"))
+    monday = F.date_sub("_date", (F.dayofweek("_date") + 5) % 7)
+    parts = day_partials(silver).withColumn("week_start", monday)
     merged = parts.groupBy("week_start", "asset").agg(*merge_partials(), F.count_distinct("_date").alias("days"))
     return merged.select("week_start", "asset", *finish_measures(ROLLUP_NAMES), "days")
 

@@ -8,12 +8,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.timestamps import ntz_micros
 from barlake.operators.candles import DAY_ASSET, path_date, positive_prices, timed_bars
 from barlake.schemas import DAY_COLS
 
 
 def _minute(ts: Column) -> Column:
-    return F.date_trunc("minute", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
 
 
 def on_path_day(silver: DataFrame) -> DataFrame:
@@ -109,8 +110,7 @@ def previous_minute(value: str) -> Column:
 
     A range frame of exactly sixty seconds back on the microsecond clock finds that bar in the
     same window as the current one, without a self-join."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp"))
+    micros = ntz_micros(F.col("timestamp"))
     w = Window.partitionBy(*DAY_ASSET).orderBy(micros).rangeBetween(-60_000_000, -60_000_000)
     return F.first(value).over(w)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.functions.timestamps import instant_as_ntz, ntz_as_instant
 from barlake.operators.candles import path_date
 
 MANIFEST_SCHEMA = (
@@ -29,7 +30,7 @@ def hourly_landing(objects: DataFrame, watermark: str = "2 days") -> DataFrame:
     objects whose path day ended more than 48 hours before they landed."""
     day_end = F.to_timestamp_ntz(F.date_add(path_date(), 1).cast("string"))
     late = F.col("landed_at") > day_end + F.expr("INTERVAL 48 HOURS")
-    event = F.col("landed_at").cast("timestamp")
+    event = ntz_as_instant(F.col("landed_at"))
     return (
         objects.withColumn("_event", event)
         .withWatermark("_event", watermark)
@@ -41,8 +42,8 @@ def hourly_landing(objects: DataFrame, watermark: str = "2 days") -> DataFrame:
             F.count(F.when(late, 1)).alias("late_objects"),
         )
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            instant_as_ntz(F.col("w.start")).alias("window_start"),
+            instant_as_ntz(F.col("w.end")).alias("window_end"),
             "objects",
             "records",
             "days_touched",
