@@ -1,5 +1,5 @@
-"""One-pass approximate aggregates with stated error bounds: distinct counts (HyperLogLog++),
-heavy hitters (frequent-items sketch) and quantiles (Greenwald-Khanna).
+"""One-pass approximate aggregates with stated error bounds: distinct counts (HyperLogLog
+sketches), heavy hitters (frequent-items sketch) and quantiles (Greenwald-Khanna).
 
 All of them aggregate map-side into small sketches, so a hot key or a huge day costs one
 sketch per task on the wire.
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import DAY_COLS
 
-# Relative standard deviations of the distinct-count sketches. A 2% bound is four standard
-# deviations at 0.5%; a 5% bound is five at 1%.
-KEY_RSD = 0.005
-TICKER_RSD = 0.01
+# Sizes (log2 of the register count) of the distinct-count sketches. Their relative standard
+# error is about 1.04 / sqrt(2^lgk): 0.41% for keys, where 2% is allowed, and 0.81% for
+# tickers, where 5% is allowed. The sketches merge, so per-day sketches can be combined later.
+KEY_LGK = 16
+TICKER_LGK = 14
+
+
+def _distinct_estimate(col, lgk: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lgk))
 
 
 def approx_distinct_keys(records: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def approx_distinct_keys(records: DataFrame) -> DataFrame:
                       F.coalesce(F.concat(F.lit("v"), "timestamp"), F.lit("n")))
     agg = records.groupBy(*DAY_COLS).agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(key, KEY_RSD).alias("distinct_keys"),
+        _distinct_estimate(key, KEY_LGK).alias("distinct_keys"),
     )
     # The true count never exceeds the records, so the estimate is capped there.
     agg = agg.withColumn("distinct_keys", F.least("distinct_keys", "records"))
@@ -35,7 +40,7 @@ def approx_distinct_keys(records: DataFrame) -> DataFrame:
 def approx_distinct_tickers(records: DataFrame) -> DataFrame:
     """Per path day: estimated distinct non-null raw tickers and exact records."""
     return records.groupBy(*DAY_COLS).agg(
-        F.approx_count_distinct("asset_ticker", TICKER_RSD).alias("distinct_tickers"),
+        _distinct_estimate(F.col("asset_ticker"), TICKER_LGK).alias("distinct_tickers"),
         F.count(F.lit(1)).alias("records"),
     )
 
