@@ -60,6 +60,7 @@ def test_gold_matches_brute_force(spark, request, which):
 
 def test_golden_day(spark):
     """A hand-computed day covering the survivor, off-date rows, junk text and nulls."""
+    # Made-up bars for the test.
     rows = [
         ("2026-01-05 00:00:00", "AAA", 10.0, 10.6, 9.9, 10.5, 100.25, 100001),
         ("2026-01-05 00:01:00", "AAA", 10.5, 11.2, 10.4, 11.0, 200.5, 100002),
@@ -90,6 +91,7 @@ def test_golden_day(spark):
 
 
 def test_half_up_rounding_and_nan(spark):
+    # Made-up prices and volumes for the test.
     df = spark.createDataFrame(
         [("a", 0.00005, 0.005), ("a", 0.0, 0.0), ("b", -0.00015, 1.0), ("b", 0.0, None),
          ("c", float("nan"), 1.0), ("c", 1.0, 2.0), ("d", None, None)],

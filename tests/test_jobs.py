@@ -154,6 +154,7 @@ def test_partition_overwrite_rules(spark, scratch_dir):
     partition."""
     bronze = f"{scratch_dir}/bronze"
     silver = f"{scratch_dir}/silver"
+    # Made-up bars for the test.
     rec = spark.createDataFrame(
         [("2026", "01", "05", "a.json", "2026-01-05 00:00:00", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1),
          ("2026", "01", "06", "b.json", "2026-01-06 00:00:00", "AAA", 2.0, 2.0, 2.0, 2.0, 2.0, 2)],
