@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.timestamps import parse_bar_timestamp
-from barlake.schemas import DAY_COLS, SILVER_COLUMNS, SURVIVOR_ORDER
+from barlake.schemas import DAY_COLS, SILVER_COLUMNS, SILVER_RENAMES, SURVIVOR_ORDER
 
 BAR_KEY = ["asset_ticker", "timestamp"]
 
@@ -30,19 +30,16 @@ def dedup_bars(df: DataFrame, keys: Sequence[str] = (*DAY_COLS, *BAR_KEY)) -> Da
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def rename_columns(df: DataFrame) -> DataFrame:
+    """Bronze field names to silver ones: ``asset_ticker`` to ``asset``, ``price_close`` to
+    ``price`` and ``volume_24h`` to ``volume``; other columns keep their names."""
+    return df.withColumnsRenamed(SILVER_RENAMES)
+
+
 def typed_silver(deduped: DataFrame) -> DataFrame:
     """Parse the timestamp text and rename the bronze fields into the silver columns."""
-    return deduped.select(
-        parse_bar_timestamp(F.col("timestamp")).alias("timestamp"),
-        F.col("asset_ticker").alias("asset"),
-        "price_open",
-        "price_high",
-        "price_low",
-        F.col("price_close").alias("price"),
-        F.col("volume_24h").alias("volume"),
-        "engine_metadata_load_id",
-        *DAY_COLS,
-    ).select(*SILVER_COLUMNS)
+    parsed = deduped.withColumn("timestamp", parse_bar_timestamp(F.col("timestamp")))
+    return rename_columns(parsed).select(*SILVER_COLUMNS)
 
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:

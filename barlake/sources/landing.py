@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.schemas import BRONZE_FIELDS, DAY_COLS
+from barlake.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, DAY_COLS
 from barlake.sources.bronze import parse_json_lines
 from barlake.sources.lake import day_path, overwrite_partitions
 
@@ -27,6 +27,7 @@ __all__ = [
     "object_name",
     "overwrite_partitions",
     "read_bronze",
+    "read_json_typed",
     "with_snapshot_id",
 ]
 
@@ -89,6 +90,17 @@ def read_bronze(
     return parse_json_lines(lines)
 
 
+def read_json_typed(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """Spark's own JSON reader against the fixed bronze schema, for whole files.
+
+    It reads permissively by default (a mistyped field is null, unknown fields are ignored, a
+    top-level array gives one row per element); reader options pass through, so a caller can
+    ask for ``mode="FAILFAST"`` or ``multiLine="true"`` for indented files. Use
+    :func:`read_bronze` for the line-by-line rules of the daily jobs.
+    """
+    return spark.read.schema(BRONZE_SCHEMA).options(**options).json(list(paths))
+
+
 def land_snapshot_objects(
     bar_records: DataFrame,
     snapshot_files: DataFrame,

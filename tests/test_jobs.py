@@ -239,3 +239,14 @@ def test_generated_day_to_gold(spark, small):
              if s["listed_on"] <= dt.date(2025, 9, 1) and (s["delisted_on"] is None or dt.date(2025, 9, 1) <= s["delisted_on"])]
     assert sorted(r.asset for r in got) == sorted({s["asset_ticker"] for s in slots})
     assert {r.total_ticks_processed for r in got} == {1440}
+
+
+def test_read_json_typed_options(spark, scratch_dir):
+    # Made-up snapshot files for the test: an indented array and a one-line array.
+    indented = os.path.join(scratch_dir, "indented.json")
+    with open(indented, "w", encoding="utf-8") as f:
+        f.write('[\n  {"timestamp": "2026-01-05 00:00:00", "asset_ticker": "AAA", "price_close": 1.5},\n'
+                '  {"timestamp": "2026-01-05 00:01:00", "asset_ticker": "AAA", "price_close": "bad"}\n]\n')
+    rows = landing.read_json_typed(spark, [indented], multiLine="true").collect()
+    assert [(r.timestamp, r.price_close) for r in rows] == [("2026-01-05 00:00:00", 1.5), ("2026-01-05 00:01:00", None)]
+    assert landing.read_json_typed(spark, [indented]).count() == 4  # one row per line without multiLine
