@@ -250,3 +250,23 @@ def test_read_json_typed_options(spark, scratch_dir):
     rows = landing.read_json_typed(spark, [indented], multiLine="true").collect()
     assert [(r.timestamp, r.price_close) for r in rows] == [("2026-01-05 00:00:00", 1.5), ("2026-01-05 00:01:00", None)]
     assert landing.read_json_typed(spark, [indented]).count() == 4  # one row per line without multiLine
+
+
+def test_stream_restart_mid_way(spark, tiny, scratch_dir):
+    """Stop the stream after its first micro-batch, restart it from the checkpoint, and end
+    with the same silver as the batch backfill: nothing lost, nothing counted twice."""
+    from barlake.streaming import bronze_stream
+
+    t = q.Tables(spark, tiny)
+    bronze = f"{scratch_dir}/bronze"
+    landing.land_snapshot_objects(t.bar_records, t.snapshot_files, t.snapshot_text, bronze)
+    roots = (bronze, f"{scratch_dir}/state", f"{scratch_dir}/silver", f"{scratch_dir}/gold", f"{scratch_dir}/cp")
+    first = bronze_stream.start_lake_stream(spark, *roots, max_files_per_trigger=1, available_now=False)
+    while not first.recentProgress:
+        first.awaitTermination(1)
+    first.stop()
+    bronze_stream.start_lake_stream(spark, *roots, max_files_per_trigger=3).awaitTermination()
+    got = read_silver(spark, f"{scratch_dir}/silver").collect()
+    assert _bag(got, SILVER_COLS) == _bag(silver_cached(tiny), SILVER_COLS)
+    gold = read_gold(spark, f"{scratch_dir}/gold").collect()
+    brute.assert_same_table(gold, _gold_expected(tiny), GOLD_KEY, GOLD_COLS[4:])
