@@ -50,6 +50,14 @@ def silver_of(t: Tables) -> DataFrame:
     return silver_from_bronze(bronze_of(t))
 
 
+def stored_silver(spark: SparkSession, t: Tables) -> DataFrame:
+    """Silver written once to a table in the session's shared folder and read back, for jobs
+    that read silver more than once: each reuse is then a scan, not a new deduplication."""
+    root = work_root(spark, "silver")
+    jobs.silver_backfill_job(bronze_of(t), root)
+    return read_silver(spark, root)
+
+
 def gold_of(t: Tables) -> DataFrame:
     """Gold rows of every path day, computed in memory from the tables."""
     return jobs.gold_from_silver(silver_of(t))
@@ -200,8 +208,7 @@ def asset_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
 def market_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One health line per path day of the whole flow."""
     t = Tables(spark, folder)
-    bronze = bronze_of(t)
-    return rollups.market_daily_summary(t.snapshot_files, bronze, silver_from_bronze(bronze))
+    return rollups.market_daily_summary(t.snapshot_files, bronze_of(t), stored_silver(spark, t))
 
 
 # ---------------------------------------------------------------- data quality
@@ -554,7 +561,7 @@ def ticker_slot_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score bars from 2025-10-15 on against each asset's model of the earlier days."""
-    return outliers.bar_outlier_scores(silver_of(Tables(spark, folder)), "2025-10-15")
+    return outliers.bar_outlier_scores(stored_silver(spark, Tables(spark, folder)), "2025-10-15")
 
 
 def generate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,33 +49,43 @@ def forward_fill_minutes(silver: DataFrame) -> DataFrame:
     """A complete minute series per path day and asset from its first bar through 23:59,
     carrying the last known close (NaN included) into minutes without a bar.
 
-    Grid rows and bar rows meet in one window per day and asset, ordered so that the bars of a
-    minute precede its grid row; one shuffle serves both the fill and the ``filled`` flag.
+    One shuffle by day and asset serves everything: a first window finds each group's first
+    minute, the group's earliest bar also emits the grid of minutes from there to 23:59, and a
+    second window over the same partitioning carries prices forward, with the bars of a minute
+    ordered before its grid row.
     """
-    bars = on_path_day(silver).select(
-        *DAY_ASSET, _minute(F.col("timestamp")).alias("minute"), "timestamp", "price", F.lit(0).alias("_kind")
+    minute = _minute(F.col("timestamp"))
+    group_w = Window.partitionBy(*DAY_ASSET)
+    bars = on_path_day(silver).select(*DAY_ASSET, "timestamp", "price", minute.alias("minute")).select(
+        "*",
+        F.min("minute").over(group_w).alias("_first"),
+        F.row_number().over(group_w.orderBy("timestamp")).alias("_rn"),
     )
-    first = bars.groupBy(*DAY_ASSET).agg(F.min("minute").alias("_first"))
     day_end = F.make_timestamp_ntz(
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"), F.lit(23), F.lit(59), F.lit(0)
     )
-    grid = first.select(
-        *DAY_ASSET,
-        F.explode(F.sequence("_first", day_end, F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
-        F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-        F.lit(None).cast("double").alias("price"),
-        F.lit(1).alias("_kind"),
+    row_type = "struct<minute:timestamp_ntz,timestamp:timestamp_ntz,price:double,kind:int>"
+    as_bar = F.array(
+        F.struct(F.col("minute"), F.col("timestamp"), F.col("price"), F.lit(0).alias("kind")).cast(row_type)
     )
-    w = Window.partitionBy(*DAY_ASSET).orderBy("minute", "_kind", "timestamp")
-    filled = F.coalesce(
-        ~((F.lag("_kind").over(w) == 0) & (F.lag("minute").over(w) == F.col("minute"))), F.lit(True)
+    grid = F.transform(
+        F.sequence("_first", day_end, F.expr("INTERVAL 1 MINUTE")),
+        lambda m: F.struct(
+            m.alias("minute"),
+            F.lit(None).cast("timestamp_ntz").alias("timestamp"),
+            F.lit(None).cast("double").alias("price"),
+            F.lit(1).alias("kind"),
+        ).cast(row_type),
     )
+    rows = F.when(F.col("_rn") == 1, F.concat(as_bar, grid)).otherwise(as_bar)
+    exploded = bars.select(*DAY_ASSET, F.explode(rows).alias("r")).select(*DAY_ASSET, "r.*")
+    w = Window.partitionBy(*DAY_ASSET).orderBy("minute", "kind", "timestamp")
+    filled = F.coalesce(~((F.lag("kind").over(w) == 0) & (F.lag("minute").over(w) == F.col("minute"))), F.lit(True))
     carried = F.last("price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        bars.unionByName(grid)
-        .select(*DAY_ASSET, "minute", carried.alias("price"), filled.alias("filled"), "_kind")
-        .where(F.col("_kind") == 1)
-        .drop("_kind")
+        exploded.select(*DAY_ASSET, "minute", carried.alias("price"), filled.alias("filled"), "kind")
+        .where(F.col("kind") == 1)
+        .drop("kind")
     )
 
 
@@ -143,35 +153,26 @@ def minute_returns(silver: DataFrame) -> DataFrame:
 CORRELATION_SCHEMA = "year string, month string, day string, asset_a string, asset_b string, n long, corr double"
 
 
-def return_correlation(silver: DataFrame, min_overlap: int = 30, block_size: int = 64) -> DataFrame:
+def return_correlation(silver: DataFrame, min_overlap: int = 30, blocks: int = 4) -> DataFrame:
     """Pearson correlation of minute returns for each pair of assets per path day, over the
     minutes where both returns are defined, for pairs with at least ``min_overlap`` of them.
 
-    The result is quadratic in the assets of a day, so the work is tiled: each day's assets are
-    hashed into blocks of about ``block_size``, every asset's return series is sent to the
-    tiles (block i, block j) it takes part in, and each tile computes its pairs with matrix
-    products in one pandas batch. No task ever holds more than two blocks of series, and no
-    row is emitted per pair and minute.
+    The result is quadratic in the assets of a day, so the work is tiled: assets are hashed
+    into ``blocks`` blocks, every asset's return series is sent to the ``blocks`` tiles
+    (block i, block j) it takes part in, and each tile computes its pairs with matrix products
+    in one pandas batch. A tile holds about 2/``blocks`` of a day's series, so ``blocks`` is
+    sized to the assets of a day (about one block per 64 assets keeps tiles small); no row is
+    ever emitted per pair and minute, and the input is read once.
     """
-    rets = minute_returns(silver).select(*DAY_ASSET, F.col("timestamp").alias("minute"), "ret")
-    assets = rets.select(*DAY_ASSET).distinct()
-    per_day = F.count(F.lit(1)).over(Window.partitionBy(*DAY_COLS))
-    blocks = (
-        assets.withColumn("_nb", F.greatest(F.lit(1), F.ceil(per_day / block_size).cast("int")))
-        .withColumn("block", F.pmod(F.xxhash64("asset"), F.col("_nb")).cast("int"))
+    rets = minute_returns(silver).select(
+        *DAY_ASSET, F.col("timestamp").alias("minute"), "ret",
+        F.pmod(F.xxhash64("asset"), F.lit(blocks)).cast("int").alias("block"),
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other")
-    tiles = (
-        rets.join(blocks, DAY_ASSET)
-        .select("*", other)
-        .select(
-            *DAY_ASSET,
-            "minute",
-            "ret",
-            "block",
-            F.least("block", "_other").alias("bi"),
-            F.greatest("block", "_other").alias("bj"),
-        )
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
+    tiles = rets.select("*", other).select(
+        *DAY_ASSET, "minute", "ret", "block",
+        F.least("block", "_other").alias("bi"),
+        F.greatest("block", "_other").alias("bj"),
     )
 
     def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
