@@ -459,7 +459,7 @@ def backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
         try:
             jobs.silver_day_job(spark, bronze, silver, "-".join(pending[0]))
         except Exception as exc:
-            if not jobs._is_missing_path(exc):
+            if not jobs.is_missing_path(exc):
                 raise
     jobs.resumable_backfill(spark, days, bronze, silver, gold, state)
     return read_gold(spark, gold)

@@ -136,7 +136,7 @@ def daily_run(
     )
 
 
-def _is_missing_path(exc: Exception) -> bool:
+def is_missing_path(exc: Exception) -> bool:
     cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     return bool(cond and cond() == "PATH_NOT_FOUND")
 
@@ -146,7 +146,7 @@ def completed_days(spark: SparkSession, state_root: str) -> set[tuple[str, str,
     try:
         log_df = spark.read.schema("year string, month string, day string").parquet(f"{state_root}/completed")
     except Exception as exc:
-        if _is_missing_path(exc):
+        if is_missing_path(exc):
             return set()
         raise
     return {tuple(r) for r in log_df.distinct().collect()}
@@ -187,7 +187,7 @@ def resumable_backfill(
             gold_day_job(spark, silver_root, gold_root, run_date)
         except Exception as exc:
             # A day whose objects hold no records has no silver, and so no gold, partition.
-            if not _is_missing_path(exc):
+            if not is_missing_path(exc):
                 raise
         mark_complete(spark, state_root, day)
         finished.append(day)

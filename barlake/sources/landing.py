@@ -81,7 +81,8 @@ def read_bronze(
     A day folder that does not exist raises PATH_NOT_FOUND.
     """
     paths = [bronze_root] if days is None else [day_path(bronze_root, *d) for d in days]
-    raw = spark.read.option("recursiveFileLookup", "true").text(paths)
+    # Lines end at "\n" only, as they were written; a stray carriage return stays in its line.
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
     path = F.col("_metadata.file_path")
     lines = raw.select(
         *[F.regexp_extract(path, _PATH_REGEX, i + 1).alias(c) for i, c in enumerate(_LAYOUT)],
