@@ -269,6 +269,12 @@ def unknown_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_tickers(t.bar_records, t.ticker_slots)
 
 
+def object_date_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per object, its records' bar dates against its path day and logical date."""
+    t = Tables(spark, folder)
+    return quality.object_date_alignment(t.snapshot_files, bronze_of(t))
+
+
 def snapshot_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late each object landed."""
     return quality.snapshot_arrival_lag(Tables(spark, folder).snapshot_files)

@@ -268,3 +268,30 @@ select snapshot_id, year, month, day, run_kind,
        (landed_at::date - make_date(year::int, month::int, day::int))::int as days_after
 from snapshot_files
 """
+
+
+def object_date_alignment(snapshot_files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per object: how its records' own bar dates line up with its path day and its run's
+    logical date, and whether the object looks filed under the wrong day (most parsed records
+    dated on another day than the path day)."""
+    bar_date = F.to_date(parse_bar_timestamp(F.col("timestamp")))
+    files = snapshot_files.select("snapshot_id", "logical_date", path_date().alias("_path_date"))
+    counted = (
+        bronze.select("snapshot_id", bar_date.alias("_bar_date"))
+        .join(files, "snapshot_id")
+        .groupBy("snapshot_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("_bar_date").alias("parsed"),
+            F.count(F.when(F.col("_bar_date") == F.col("_path_date"), 1)).alias("on_path_day"),
+            F.count(F.when(F.col("_bar_date") == F.col("logical_date"), 1)).alias("on_logical_date"),
+            F.count(
+                F.when((F.col("_bar_date") != F.col("_path_date")) & (F.col("_bar_date") != F.col("logical_date")), 1)
+            ).alias("on_other_dates"),
+        )
+    )
+    return (
+        snapshot_files.select("snapshot_id", *DAY_COLS, "logical_date")
+        .join(counted, "snapshot_id")
+        .withColumn("misfiled", F.col("on_path_day") * 2 < F.col("parsed"))
+    )

@@ -299,3 +299,24 @@ def test_arrival_lag(spark, small):
             "days_after": None if la is None else (la.date() - _date(f)).days,
         }
     assert_same_table(q.snapshot_arrival_lag(spark, small).collect(), want, ["snapshot_id"], ["lag_seconds", "days_after"])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_object_date_alignment(spark, request, which):
+    folder = request.getfixturevalue(which)
+    files = {f["snapshot_id"]: f for f in brute.table(folder, "snapshot_files")}
+    want = {}
+    for sid, rs in group(_records(folder), lambda r: r["snapshot_id"]).items():
+        f = files[sid]
+        dates = [brute.parse_time(r["timestamp"]) for r in rs]
+        dates = [d.date() for d in dates if d is not None]
+        path = _date(f)
+        on_path = sum(d == path for d in dates)
+        want[(sid,)] = {
+            "records": len(rs), "parsed": len(dates), "on_path_day": on_path,
+            "on_logical_date": sum(d == f["logical_date"] for d in dates),
+            "on_other_dates": sum(d != path and d != f["logical_date"] for d in dates),
+            "misfiled": on_path * 2 < len(dates), "logical_date": f["logical_date"],
+        }
+    assert_same_table(q.object_date_alignment(spark, folder).collect(), want, ["snapshot_id"],
+                      ["records", "parsed", "on_path_day", "on_logical_date", "on_other_dates", "misfiled", "logical_date"])
