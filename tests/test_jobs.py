@@ -270,3 +270,10 @@ def test_stream_restart_mid_way(spark, tiny, scratch_dir):
     assert _bag(got, SILVER_COLS) == _bag(silver_cached(tiny), SILVER_COLS)
     gold = read_gold(spark, f"{scratch_dir}/gold").collect()
     brute.assert_same_table(gold, _gold_expected(tiny), GOLD_KEY, GOLD_COLS[4:])
+
+
+def test_command_line_rejects_bad_dates_before_spark():
+    from barlake.cli import main
+
+    assert main(["silver", "--date", "2025-02-30", "--bronze", "b", "--silver", "s"]) == 1
+    assert main(["rerun", "--dates", "2025-10-01,junk", "--bronze", "b", "--silver", "s", "--gold", "g"]) == 1
