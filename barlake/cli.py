@@ -1,8 +1,10 @@
-"""Command line for the daily jobs, suitable for ``spark-submit``.
+"""Command line for the daily jobs.
 
-    spark-submit -m barlake silver --date 2025-10-21 --bronze s3a://lake/bronze --silver s3a://lake/silver
-    spark-submit -m barlake gold --date 2025-10-21 --silver s3a://lake/silver --gold s3a://lake/gold
-    spark-submit -m barlake rerun --dates 2025-10-20,2025-10-21 --bronze ... --silver ... --gold ...
+    python -m barlake silver --date 2025-10-21 --bronze s3a://lake/bronze --silver s3a://lake/silver
+    python -m barlake gold --date 2025-10-21 --silver s3a://lake/silver --gold s3a://lake/gold
+    python -m barlake rerun --dates 2025-10-20,2025-10-21 --bronze ... --silver ... --gold ...
+
+On a cluster the same module runs under ``spark-submit --py-files barlake.zip barlake/cli.py``.
 
 A malformed or impossible date exits with status 1 before Spark starts; a day without input
 fails with Spark's missing-path error.
