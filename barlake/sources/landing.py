@@ -57,9 +57,13 @@ def land_records(records: DataFrame, bronze_root: str) -> None:
 
 def land_text(lines: DataFrame, bronze_root: str) -> None:
     """Write text objects verbatim: ``lines`` has the day columns, ``object``, ``line_no`` and
-    ``line``. An object's lines go to one file in ``line_no`` order."""
+    ``line``.
+
+    Lines are range-partitioned by object and line number, so each part file holds a run of
+    consecutive lines in order and a very large object is written by several tasks; readers
+    parse each line alone, so an object split into parts reads the same."""
     ordered = (
-        lines.repartition(*_LAYOUT)
+        lines.repartitionByRange(*_LAYOUT, "line_no")
         .sortWithinPartitions(*_LAYOUT, "line_no")
         .select(*_LAYOUT, F.col("line").alias("value"))
     )
