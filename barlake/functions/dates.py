@@ -21,9 +21,9 @@ def run_date_parts(arg: Column | str) -> Column:
     are then null. ``year``, ``month`` and ``day`` are zero-padded text, ready to name a partition.
     """
     arg = F.col(arg) if isinstance(arg, str) else arg
-    y = F.regexp_extract(arg, RUN_DATE_REGEX, 1).cast("int")
-    m = F.regexp_extract(arg, RUN_DATE_REGEX, 2).cast("int")
-    d = F.regexp_extract(arg, RUN_DATE_REGEX, 3).cast("int")
+    y = F.regexp_extract(arg, RUN_DATE_REGEX, 1).try_cast("int")
+    m = F.regexp_extract(arg, RUN_DATE_REGEX, 2).try_cast("int")
+    d = F.regexp_extract(arg, RUN_DATE_REGEX, 3).try_cast("int")
     shaped = arg.isNotNull() & arg.rlike(RUN_DATE_REGEX)
     stamp = F.when(shaped & (y > 0), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
     run_date = F.to_date(stamp)

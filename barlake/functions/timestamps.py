@@ -20,7 +20,7 @@ def parse_bar_timestamp(raw: Column | str) -> Column:
     raw = F.col(raw) if isinstance(raw, str) else raw
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(raw, pos, length).cast("int")
+        return F.substring(raw, pos, length).try_cast("int")
 
     stamp = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)

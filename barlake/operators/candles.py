@@ -16,7 +16,7 @@ DAY_ASSET = [*DAY_COLS, "asset"]
 
 def path_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The path day as a DATE."""
-    return F.make_date(F.col(year).cast("int"), F.col(month).cast("int"), F.col(day).cast("int"))
+    return F.make_date(F.col(year).try_cast("int"), F.col(month).try_cast("int"), F.col(day).try_cast("int"))
 
 
 def _not_nan(c: str) -> Column:
