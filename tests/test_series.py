@@ -187,3 +187,30 @@ def test_return_correlation(spark, small):
                 want[(*day, a, b)] = {"n": len(common), "corr": corr}
     assert_same_table(q.return_correlation(spark, small).collect(), want,
                       ["year", "month", "day", "asset_a", "asset_b"], ["n", "corr"], rel=1e-6)
+
+
+def test_outlier_model_flags_fat_finger_prints(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    start = dt.datetime(2025, 10, 10)
+    price = 100.0
+    # Made-up minute bars for the test: a quiet random walk, then a thousand-fold print and a
+    # negative print on the scored day.
+    for minute in range(2 * 1440):
+        ts = start + dt.timedelta(minutes=minute)
+        price *= 1 + rnd.uniform(-0.001, 0.001)
+        p = price
+        if ts == dt.datetime(2025, 10, 11, 12, 0):
+            p = price * 1000
+        if ts == dt.datetime(2025, 10, 11, 13, 0):
+            p = -price
+        rows.append((ts, "AAA", p, f"{ts:%Y}", f"{ts:%m}", f"{ts:%d}"))
+    silver = spark.createDataFrame(rows, "timestamp timestamp_ntz, asset string, price double, year string, month string, day string")
+    from barlake.operators.outliers import bar_outlier_scores
+
+    flagged = {r.timestamp: r.reason for r in bar_outlier_scores(silver, "2025-10-11").where("outlier").collect()}
+    assert flagged[dt.datetime(2025, 10, 11, 12, 0)] in ("return_jump", "price_level")
+    assert flagged[dt.datetime(2025, 10, 11, 13, 0)] == "unusable_price"
+    assert len(flagged) <= 4  # the prints and the minutes right after them, nothing else
