@@ -277,3 +277,11 @@ def test_command_line_rejects_bad_dates_before_spark():
 
     assert main(["silver", "--date", "2025-02-30", "--bronze", "b", "--silver", "s"]) == 1
     assert main(["rerun", "--dates", "2025-10-01,junk", "--bronze", "b", "--silver", "s", "--gold", "g"]) == 1
+
+
+def test_watermark_dedup_keeps_one_bar_per_ticker_and_minute(spark, tiny):
+    got = q.streaming_watermark_dedup(spark, tiny).collect()
+    keys = collections.Counter((r.asset_ticker, r.minute) for r in got)
+    assert keys and max(keys.values()) == 1
+    parsed = {(r[5], brute.parse_time(r[4])) for r in brute.bronze(tiny) if r[5] is not None and brute.parse_time(r[4])}
+    assert {(t, m.replace(tzinfo=None)) for t, m in keys} <= {(t, ts.replace(second=0)) for t, ts in parsed}
