@@ -285,3 +285,37 @@ def test_watermark_dedup_keeps_one_bar_per_ticker_and_minute(spark, tiny):
     assert keys and max(keys.values()) == 1
     parsed = {(r[5], brute.parse_time(r[4])) for r in brute.bronze(tiny) if r[5] is not None and brute.parse_time(r[4])}
     assert {(t, m.replace(tzinfo=None)) for t, m in keys} <= {(t, ts.replace(second=0)) for t, ts in parsed}
+
+
+def _early_gold(folder, cutoff):
+    files = brute.table(folder, "snapshot_files")
+    early = {f["snapshot_id"] for f in files if f["landed_at"] is not None and f["landed_at"] <= cutoff}
+    kept = brute.dedup([r for r in brute.bronze(folder) if r[0] in early], [1, 2, 3, 4, 5], [11, 9, 6, 7, 8, 10])
+    rows = [{"timestamp": brute.parse_time(r[4]), "asset": r[5], "price": r[9], "volume": r[10],
+             "year": r[1], "month": r[2], "day": r[3]} for r in kept]
+    out = {}
+    for k, rs in group(rows, lambda r: (r["year"], r["month"], r["day"], r["asset"])).items():
+        m = brute.measures(rs)
+        out[k] = {"avg_daily_price": m["avg"], "max_daily_price": m["max"], "min_daily_price": m["min"],
+                  "total_daily_volume": m["volume"], "total_ticks_processed": m["ticks"]}
+    return out
+
+
+def test_day_rerun_and_late_days(spark, small):
+    cutoff = dt.datetime(2025, 10, 15)
+    files = brute.table(small, "snapshot_files")
+    late = [f for f in files if f["landed_at"] is None or f["landed_at"] > cutoff]
+    late_days = {(f["year"], f["month"], f["day"]) for f in late}
+    day = max(late_days)
+    want = {k: v for k, v in _early_gold(small, cutoff).items() if k[:3] != day}
+    want.update(_gold_expected(small, {day}))
+    brute.assert_same_table(q.day_rerun(spark, small).collect(), want, GOLD_KEY, GOLD_COLS[4:])
+
+    records = collections.Counter(r[1:4] for r in brute.bronze(small))
+    listing = {}
+    for d in late_days:
+        fs = [f for f in late if (f["year"], f["month"], f["day"]) == d]
+        known = [f["landed_at"] for f in fs if f["landed_at"] is not None]
+        listing[d] = {"late_objects": len(fs), "latest_landed_at": max(known) if known else None, "records": records.get(d, 0)}
+    brute.assert_same_table(q.late_snapshot_rerun(spark, small).collect(), listing, ["year", "month", "day"],
+                            ["late_objects", "latest_landed_at", "records"])
