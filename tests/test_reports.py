@@ -320,3 +320,31 @@ def test_object_date_alignment(spark, request, which):
         }
     assert_same_table(q.object_date_alignment(spark, folder).collect(), want, ["snapshot_id"],
                       ["records", "parsed", "on_path_day", "on_logical_date", "on_other_dates", "misfiled", "logical_date"])
+
+
+def test_inventory_and_slot_coverage(spark, small):
+    gold = brute.gold(small)
+    inv = {}
+    for day, keys in group(list(gold), lambda k: k[:3]).items():
+        inv[day] = {"rows": len(keys), "assets": sum(k[3] is not None for k in keys),
+                    "ticks": sum(gold[k]["ticks"] for k in keys)}
+    assert_same_table(q.gold_partition_inventory(spark, small).collect(), inv, DAYS, ["rows", "assets", "ticks"])
+
+    slots = brute.table(small, "ticker_slots")
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 10, 30)
+    tickers = {s["asset_ticker"] for s in slots}
+    silver_rows = collections.Counter((r["asset"], _date(r)) for r in silver_cached(small)
+                                      if r["asset"] in tickers and first <= _date(r) <= last)
+    want = {}
+    d = first
+    while d <= last:
+        for t in tickers:
+            active = sum(1 for s in slots if s["asset_ticker"] == t and s["listed_on"] <= d
+                         and (s["delisted_on"] is None or d <= s["delisted_on"]))
+            rows = silver_rows.get((t, d), 0)
+            if active or rows:
+                want[(t, d)] = {"active_slots": active, "silver_rows": rows,
+                                "status": "ok" if active and rows else ("missing" if active else "unlisted")}
+        d += dt.timedelta(days=1)
+    assert_same_table(q.ticker_slot_coverage(spark, small).collect(), want, ["asset_ticker", "day"],
+                      ["active_slots", "silver_rows", "status"])
