@@ -7,7 +7,7 @@ sketch per task on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.schemas import DAY_COLS
@@ -45,19 +45,26 @@ def approx_distinct_tickers(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_tickers(bar_records: DataFrame, min_share: float = 0.01, tracked: int = 20000) -> DataFrame:
+def approx_heavy_tickers(
+    bar_records: DataFrame, min_share: float = 0.01, tracked: int = 20000, buckets: int = 64
+) -> DataFrame:
     """Raw tickers holding at least ``min_share`` of all records, with estimated counts.
 
-    A frequent-items sketch tracking ``tracked`` items over-counts by at most a few N/tracked,
-    so keeping estimates of at least 0.75 of ``min_share`` reports every ticker at the share
+    Tickers are hashed into ``buckets`` disjoint buckets and each bucket keeps its own
+    frequent-items sketch, so the final merge is spread over ``buckets`` tasks instead of one.
+    A sketch tracking ``tracked`` items over-counts an item by at most a few N/tracked, so
+    keeping estimates of at least 0.75 of ``min_share`` of N reports every ticker at the share
     and none under half of it."""
     k = int(1 / (0.5 * min_share)) + 1
-    top = bar_records.agg(
-        F.count(F.lit(1)).alias("_n"),
+    bucket = F.pmod(F.xxhash64("asset_ticker"), F.lit(buckets))
+    per_bucket = bar_records.groupBy(bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.expr(f"approx_top_k(asset_ticker, {k}, {tracked})").alias("_top"),
     )
+    total = F.sum("_rows").over(Window.partitionBy(F.lit(0)))
     return (
-        top.select(F.explode("_top").alias("_t"), "_n")
+        per_bucket.withColumn("_n", total)
+        .select(F.explode("_top").alias("_t"), "_n")
         .where(F.col("_t.item").isNotNull())
         .select(
             F.col("_t.item").alias("asset_ticker"),
