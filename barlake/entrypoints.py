@@ -8,6 +8,8 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -576,21 +578,22 @@ def generate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = work_root(spark, "bronze")
     bars = generator.generate_bars(t.ticker_slots, GENERATED_FIRST_DAY, GENERATED_LAST_DAY, GENERATION_SEED)
-    landing.land_records(_as_objects(bars), root)
+    _land_generated(bars, root)
     return landing.read_bronze(spark, root).select(*BRONZE_FIELDS)
 
 
-def _as_objects(bars: DataFrame) -> DataFrame:
-    """Generated bars addressed to one bronze object per day."""
-    return bars.select(
+GENERATION_RUN_TS = dt.datetime(2025, 11, 1, 10, 0, 0)
+
+
+def _land_generated(bars: DataFrame, bronze_root: str) -> None:
+    """Land generated bars as one bronze object per day, written by one generation run."""
+    by_day = bars.select(
         F.date_format("day", "yyyy").alias("year"),
         F.date_format("day", "MM").alias("month"),
         F.date_format("day", "dd").alias("day"),
-        F.concat(F.lit("snapshot_generated_"), F.date_format("day", "yyyyMMdd"), F.lit(".json")).alias(
-            landing.OBJECT_COL
-        ),
         *BRONZE_FIELDS,
     )
+    landing.write_bronze(by_day, bronze_root, GENERATION_RUN_TS)
 
 
 def generated_day_to_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +602,7 @@ def generated_day_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     root = work_root(spark, "lake")
     run_date = GENERATED_FIRST_DAY
     bars = generator.generate_bars(t.ticker_slots, run_date, run_date, GENERATION_SEED)
-    landing.land_records(_as_objects(bars), f"{root}/bronze")
+    _land_generated(bars, f"{root}/bronze")
     jobs.silver_day_job(spark, f"{root}/bronze", f"{root}/silver", run_date)
     jobs.gold_day_job(spark, f"{root}/silver", f"{root}/gold", run_date)
     return read_gold(spark, f"{root}/gold", tuple(run_date.split("-")))

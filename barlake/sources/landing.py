@@ -8,6 +8,7 @@ replaces only that object's folder; other objects of the day stay.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ __all__ = [
     "read_bronze",
     "read_json_typed",
     "with_snapshot_id",
+    "write_bronze",
 ]
 
 _PATH_REGEX = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/object=([^/]+)/[^/]+$"
@@ -55,6 +57,14 @@ def land_records(records: DataFrame, bronze_root: str) -> None:
     )
 
 
+def write_bronze(records: DataFrame, bronze_root: str, run_ts: _dt.datetime) -> None:
+    """Land one run's records as one JSON Lines object per path day, named by the run's start
+    time (``snapshot_<yyyyMMddTHHmmss>.json``). Rerunning the same run replaces its objects;
+    another run adds its own. ``records`` has the day columns and the eight bronze fields."""
+    name = f"snapshot_{run_ts:%Y%m%dT%H%M%S}.json"
+    land_records(records.withColumn(OBJECT_COL, F.lit(name)), bronze_root)
+
+
 def land_text(lines: DataFrame, bronze_root: str) -> None:
     """Write text objects verbatim: ``lines`` has the day columns, ``object``, ``line_no`` and
     ``line``.
