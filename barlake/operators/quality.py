@@ -295,3 +295,13 @@ def object_date_alignment(snapshot_files: DataFrame, bronze: DataFrame) -> DataF
         .join(counted, "snapshot_id")
         .withColumn("misfiled", F.col("on_path_day") * 2 < F.col("parsed"))
     )
+
+BAD_TIMESTAMP_QUARANTINE_SQL = f"""
+select snapshot_id, year, month, day, "timestamp" as raw_timestamp, asset_ticker, price_close,
+       engine_metadata_load_id,
+       case when "timestamp" is null then 'missing' else 'unparseable' end as reason
+from ({RECORDS_WITH_DAY_SQL})
+where "timestamp" is null
+   or not regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]')
+   or try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') is null
+"""

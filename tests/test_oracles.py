@@ -13,7 +13,12 @@ from barlake import entrypoints as q
 from barlake.functions.timestamps import PARSE_BAR_TIMESTAMP_SQL
 from barlake.operators.dedup import BAR_DEDUP_SQL
 from barlake.operators.generator import MINUTE_GRID_SQL
-from barlake.operators.quality import DUPLICATE_CONFLICTS_SQL, SNAPSHOT_ARRIVAL_LAG_SQL, SNAPSHOT_OVERLAP_SQL
+from barlake.operators.quality import (
+    BAD_TIMESTAMP_QUARANTINE_SQL,
+    DUPLICATE_CONFLICTS_SQL,
+    SNAPSHOT_ARRIVAL_LAG_SQL,
+    SNAPSHOT_OVERLAP_SQL,
+)
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
 from barlake.sources.tables import TABLE_COLUMNS
 
@@ -27,6 +32,7 @@ CASES = {
     "bar_dedup": (q.bar_dedup, BAR_DEDUP_SQL),
     "parse_bar_timestamp": (q.parse_bar_timestamp_table, PARSE_BAR_TIMESTAMP_SQL),
     "minute_grid": (q.minute_grid, MINUTE_GRID_SQL),
+    "bad_timestamp_quarantine": (q.bad_timestamp_quarantine, BAD_TIMESTAMP_QUARANTINE_SQL),
 }
 
 
