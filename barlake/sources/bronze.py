@@ -24,13 +24,19 @@ from barlake.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, DAY_COLS
 _BLANK = r"^\s*$"
 
 
+# Strict JSON, as a standard parser reads it: double quotes only, no comments, no unquoted
+# names; NaN, Infinity and -Infinity are accepted as numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
 def _line_items(line: Column) -> Column:
     """The JSON texts of the records a line holds, or ``[null]`` for a line that is not one."""
     trimmed = F.regexp_replace(line, r"^\s+", "")
     # Wrapped in brackets, the line is a valid one-element array exactly when it holds one
     # JSON value and nothing after it: Spark's parser alone would ignore trailing text.
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    elements = F.from_json(line, "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", JSON_OPTIONS)
+    single = F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    elements = F.from_json(line, "array<string>", JSON_OPTIONS)
     all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
     return (
         F.when(single & trimmed.startswith("{"), F.array(line))
@@ -49,7 +55,7 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     # Records are parsed inside the array, before the explode, so each is parsed once rather
     # than once per extracted field.
-    records = F.transform(_line_items(line), lambda item: F.from_json(item, BRONZE_SCHEMA))
+    records = F.transform(_line_items(line), lambda item: F.from_json(item, BRONZE_SCHEMA, JSON_OPTIONS))
     items = (
         df.where(line.isNotNull() & ~line.rlike(_BLANK))
         .select(*keep, F.posexplode(records).alias("_pos", "_record"))

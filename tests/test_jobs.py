@@ -189,10 +189,15 @@ def test_json_line_rules(spark):
         '[{"timestamp": "t5"}, {"timestamp": "t6"',
         '  {"price_low": "NaN", "volume_24h": "-Infinity", "asset_ticker": "\\u00c9"}  ',
         "[1, 2]",
+        '{"timestamp": "t9", "price_open": NaN}',
+        "{'timestamp': 'single quotes'}",
+        '{"timestamp": "t11", }',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
     by_line = {r.line_no: r for r in parse_json_lines(df).collect()}
-    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8}
+    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8, 9, 10, 11}
+    assert by_line[9].timestamp == "t9" and math.isnan(by_line[9].price_open)
+    assert by_line[10].timestamp is None and by_line[11].timestamp is None
     assert by_line[0].price_open is None and by_line[0].price_high is None and by_line[0].price_close == 2.0
     assert math.isnan(by_line[7].price_low) and by_line[7].volume_24h == float("-inf")
     assert by_line[5].timestamp is None and by_line[4].timestamp is None and by_line[8].timestamp is None
