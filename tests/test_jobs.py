@@ -324,3 +324,25 @@ def test_day_rerun_and_late_days(spark, small):
         listing[d] = {"late_objects": len(fs), "latest_landed_at": max(known) if known else None, "records": records.get(d, 0)}
     brute.assert_same_table(q.late_snapshot_rerun(spark, small).collect(), listing, ["year", "month", "day"],
                             ["late_objects", "latest_landed_at", "records"])
+
+
+def test_bronze_day_scan_matches_brute_force(spark, odd):
+    cols = ["snapshot_id", "year", "month", "day", *brute.FIELDS]
+    want = [dict(zip(cols, r)) for r in brute.bronze(odd)]
+    assert _bag(q.bronze_day_scan(spark, odd).collect(), cols) == _bag(want, cols)
+
+
+def test_seeded_draw_ranges(spark, small):
+    slots = q.Tables(spark, small).ticker_slots
+    draws = generator.seeded_draws(generator.minute_grid(slots, "2025-09-01", "2025-09-03"), 3).collect()
+    tiers = {s["slot_id"]: s["tier"] for s in brute.table(small, "ticker_slots")}
+    starts = collections.defaultdict(set)
+    for r in draws:
+        starts[(r.slot_id, r.day)].add(r.start_price)
+        lo, hi = (10, 50000) if tiers[r.slot_id] == "major" else (0.5, 150)
+        assert lo <= r.start_price <= hi
+        assert -0.002 <= r.gap <= 0.002 and -0.001 <= r.move <= 0.001
+        assert 0 <= r.wick_up <= 0.001 and 0 <= r.wick_down <= 0.001
+        assert 1000 <= r.volume <= 500000 and 100000 <= r.load_id <= 999999
+    assert all(len(v) == 1 for v in starts.values())
+    assert len({r.load_id for r in draws}) > len(draws) // 2
