@@ -1,4 +1,4 @@
-"""Input tables of the pipeline, stored as one Parquet file or folder each under a common folder."""
+"""Input tables of the jobs, stored as one Parquet file or folder each under a common folder."""
 
 from __future__ import annotations
 
