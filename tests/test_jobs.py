@@ -56,12 +56,14 @@ def test_bronze_to_json_lines_round_trip(spark, small):
     assert _bag(got, cols) == _bag(want, cols)
 
 
-def test_silver_day_run_and_daily_run(spark, small):
-    got = q.silver_day_run(spark, small).collect()
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_silver_day_run_and_daily_run(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = q.silver_day_run(spark, folder).collect()
     day = (got[0].year, got[0].month, got[0].day)
-    want = [r for r in silver_cached(small) if (r["year"], r["month"], r["day"]) == day]
+    want = [r for r in silver_cached(folder) if (r["year"], r["month"], r["day"]) == day]
     assert _bag(got, SILVER_COLS) == _bag(want, SILVER_COLS)
-    brute.assert_same_table(q.daily_run(spark, small).collect(), _gold_expected(small, {day}), GOLD_KEY, GOLD_COLS[4:])
+    brute.assert_same_table(q.daily_run(spark, folder).collect(), _gold_expected(folder, {day}), GOLD_KEY, GOLD_COLS[4:])
 
 
 def test_day_job_checks(spark, scratch_dir):
@@ -76,16 +78,20 @@ def test_day_job_checks(spark, scratch_dir):
     assert not report.ok and report.failed_step == "check_date" and report.completed == []
 
 
-def test_backfill_restart_and_merge(spark, small):
-    want = _gold_expected(small)
-    brute.assert_same_table(q.backfill_restart(spark, small).collect(), want, GOLD_KEY, GOLD_COLS[4:])
-    brute.assert_same_table(q.gold_upsert_merge(spark, small).collect(), want, GOLD_KEY, GOLD_COLS[4:])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_backfill_restart_and_merge(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = _gold_expected(folder)
+    brute.assert_same_table(q.backfill_restart(spark, folder).collect(), want, GOLD_KEY, GOLD_COLS[4:])
+    brute.assert_same_table(q.gold_upsert_merge(spark, folder).collect(), want, GOLD_KEY, GOLD_COLS[4:])
 
 
-def test_streams_end_equal_to_backfill(spark, small):
-    got = q.streaming_silver(spark, small).collect()
-    assert _bag(got, SILVER_COLS) == _bag(silver_cached(small), SILVER_COLS)
-    brute.assert_same_table(q.streaming_gold(spark, small).collect(), _gold_expected(small), GOLD_KEY, GOLD_COLS[4:])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_streams_end_equal_to_backfill(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = q.streaming_silver(spark, folder).collect()
+    assert _bag(got, SILVER_COLS) == _bag(silver_cached(folder), SILVER_COLS)
+    brute.assert_same_table(q.streaming_gold(spark, folder).collect(), _gold_expected(folder), GOLD_KEY, GOLD_COLS[4:])
 
 
 def test_streaming_monitor(spark, small):
