@@ -67,3 +67,29 @@ with ranked as (
 )
 select * exclude (rank) from ranked where rank = 1
 """
+
+
+def _silver_sql() -> str:
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    return f"""
+with ranked as (
+    select *, row_number() over (
+        partition by year, month, day, asset_ticker, "timestamp"
+        order by engine_metadata_load_id desc nulls last, price_close desc nulls last,
+                 price_open desc nulls last, price_high desc nulls last,
+                 price_low desc nulls last, volume_24h desc nulls last
+    ) as rank
+    from ({BRONZE_DAY_SCAN_SQL})
+)
+select case when regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]')
+            then try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') end as "timestamp",
+       asset_ticker as asset, price_open, price_high, price_low, price_close as price, volume_24h as volume,
+       engine_metadata_load_id, year, month, day
+from ranked
+where rank = 1
+"""
+
+
+# DuckDB statement of the silver table over the input tables, used to test silver_from_bronze.
+SILVER_BACKFILL_SQL = _silver_sql()

@@ -305,3 +305,41 @@ where "timestamp" is null
    or not regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]')
    or try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') is null
 """
+
+
+def _silver_based_sql() -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    doubles = {"price_open", "price_high", "price_low", "price_close", "volume_24h"}
+    profile = " union all ".join(
+        f"""select year, month, day, '{f}' as field, count(*)::bigint as records,
+                   count(*) filter (where "{f}" is null)::bigint as nulls,
+                   {f"count(*) filter (where isnan({f}))" if f in doubles else "0"}::bigint as nan
+            from bronze group by year, month, day"""
+        for f in BRONZE_FIELDS
+    )
+    return {
+        "off_date_rows": f"""
+select year, month, day, "timestamp"::date as bar_date, count(*)::bigint as rows,
+       count(distinct asset)::bigint as assets
+from ({SILVER_BACKFILL_SQL})
+where "timestamp" is not null and "timestamp"::date <> make_date(year::int, month::int, day::int)
+group by year, month, day, "timestamp"::date
+""",
+        "null_field_profile": f"with bronze as ({BRONZE_DAY_SCAN_SQL}) {profile}",
+        "snapshot_reconciliation": f"""
+with r as (select snapshot_id, count(*) as n from ({BRONZE_DAY_SCAN_SQL}) group by snapshot_id)
+select f.snapshot_id, f.object_key, f.layout, f.declared_records, coalesce(r.n, 0)::bigint as records_read,
+       case when f.declared_records is null then 'undeclared'
+            when f.declared_records = coalesce(r.n, 0) then 'match' else 'mismatch' end as status
+from snapshot_files f left join r using (snapshot_id)
+""",
+    }
+
+
+# DuckDB statements of the silver- and bronze-based reports, used to test them.
+_REPORT_SQL = _silver_based_sql()
+OFF_DATE_ROWS_SQL = _REPORT_SQL["off_date_rows"]
+NULL_FIELD_PROFILE_SQL = _REPORT_SQL["null_field_profile"]
+SNAPSHOT_RECONCILIATION_SQL = _REPORT_SQL["snapshot_reconciliation"]

@@ -254,3 +254,39 @@ def gold_partition_inventory(gold: DataFrame) -> DataFrame:
         F.count("asset").alias("assets"),
         F.sum("total_ticks_processed").cast("long").alias("ticks"),
     )
+
+
+def _gold_sql() -> str:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    def rounded(col: str, divisor: str, scale: int) -> str:
+        units = f"sum(case when isfinite({col}) then round({col} * 1e{scale + 4})::hugeint end)"
+        n = f"count({col}) filter (where isfinite({col}))"
+        return (
+            f"case when bool_or(isnan({col})) then 'NaN'::double when {n} = 0 then null "
+            f"else sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 1e{scale} end"
+        )
+
+    price_n = "(count(price) filter (where isfinite(price)) * 10000)"
+    return f"""
+select asset,
+       {rounded("price", price_n, 4)} as avg_daily_price,
+       max(price) as max_daily_price,
+       min(price) as min_daily_price,
+       {rounded("volume", "10000", 2)} as total_daily_volume,
+       count("timestamp") as total_ticks_processed,
+       year, month, day
+from ({SILVER_BACKFILL_SQL})
+group by year, month, day, asset
+"""
+
+
+# DuckDB statement of the gold mart over the input tables, used to test gold_from_silver.
+GOLD_BACKFILL_SQL = _gold_sql()
+
+GOLD_PARTITION_INVENTORY_SQL = f"""
+select year, month, day, count(*)::bigint as rows, count(asset)::bigint as assets,
+       sum(total_ticks_processed)::bigint as ticks
+from ({GOLD_BACKFILL_SQL})
+group by year, month, day
+"""

@@ -98,3 +98,75 @@ def bronze_scan(bar_records: DataFrame, snapshot_files: DataFrame, snapshot_text
 def records_with_day(bar_records: DataFrame, snapshot_files: DataFrame) -> DataFrame:
     """``bar_records`` rows with their object's path day (no text objects)."""
     return bar_records.join(snapshot_files.select("snapshot_id", *DAY_COLS), "snapshot_id")
+
+
+# DuckDB statements of the same reading rules over the input tables, used to test the readers.
+SNAPSHOT_TEXT_PARSE_SQL = r"""
+with lines as (
+    select snapshot_id, line_no, line
+    from snapshot_text
+    where not regexp_full_match(line, '[ \t\n\x0b\f\r]*')
+),
+kinds as (
+    select *, case when json_valid(line) then json_type(line::json) end as kind
+    from lines
+),
+arrays as (
+    select *, json_extract(line::json, '$[*]') as elements
+    from kinds
+    where kind = 'ARRAY'
+),
+items as (
+    select snapshot_id, line_no, 1 as record_no, line::json as item from kinds where kind = 'OBJECT'
+    union all
+    select snapshot_id, line_no, unnest(range(1, len(elements) + 1)) as record_no, unnest(elements) as item
+    from arrays
+    where len(elements) > 0 and list_bool_and(list_transform(elements, lambda e: json_type(e) = 'OBJECT'))
+    union all
+    select snapshot_id, line_no, 1 as record_no, null::json as item
+    from kinds
+    where kind is null or kind not in ('OBJECT', 'ARRAY')
+    union all
+    select snapshot_id, line_no, 1 as record_no, null::json as item
+    from arrays
+    where len(elements) > 0 and not list_bool_and(list_transform(elements, lambda e: json_type(e) = 'OBJECT'))
+)
+select snapshot_id, line_no, record_no::int as record_no,
+       case when json_type(item, '$.timestamp') = 'VARCHAR' then json_extract_string(item, '$.timestamp') end as "timestamp",
+       case when json_type(item, '$.asset_ticker') = 'VARCHAR' then json_extract_string(item, '$.asset_ticker') end as asset_ticker,
+       {price_open} as price_open,
+       {price_high} as price_high,
+       {price_low} as price_low,
+       {price_close} as price_close,
+       {volume_24h} as volume_24h,
+       case json_type(item, '$.engine_metadata_load_id')
+            when 'BIGINT' then json_extract(item, '$.engine_metadata_load_id')::bigint
+            when 'UBIGINT' then try_cast(json_extract(item, '$.engine_metadata_load_id')::varchar as bigint)
+       end as engine_metadata_load_id
+from items
+"""
+
+
+def _double_field_sql(field: str) -> str:
+    return (
+        f"case when json_type(item, '$.{field}') in ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"then json_extract(item, '$.{field}')::double "
+        f"when json_type(item, '$.{field}') = 'VARCHAR' "
+        f"and json_extract_string(item, '$.{field}') in ('NaN', 'Infinity', '-Infinity') "
+        f"then json_extract_string(item, '$.{field}')::double end"
+    )
+
+
+SNAPSHOT_TEXT_PARSE_SQL = SNAPSHOT_TEXT_PARSE_SQL.format(
+    **{f: _double_field_sql(f) for f in ("price_open", "price_high", "price_low", "price_close", "volume_24h")}
+)
+
+BRONZE_DAY_SCAN_SQL = f"""
+select b.snapshot_id, f.year, f.month, f.day, b."timestamp", b.asset_ticker, b.price_open, b.price_high,
+       b.price_low, b.price_close, b.volume_24h, b.engine_metadata_load_id
+from bar_records b join snapshot_files f on f.snapshot_id = b.snapshot_id and f.layout <> 'text'
+union all
+select t.snapshot_id, f.year, f.month, f.day, t."timestamp", t.asset_ticker, t.price_open, t.price_high,
+       t.price_low, t.price_close, t.volume_24h, t.engine_metadata_load_id
+from ({SNAPSHOT_TEXT_PARSE_SQL}) t join snapshot_files f on f.snapshot_id = t.snapshot_id and f.layout = 'text'
+"""

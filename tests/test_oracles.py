@@ -11,15 +11,20 @@ import pytest
 
 from barlake import entrypoints as q
 from barlake.functions.timestamps import PARSE_BAR_TIMESTAMP_SQL
-from barlake.operators.dedup import BAR_DEDUP_SQL
+from barlake.operators.dedup import BAR_DEDUP_SQL, SILVER_BACKFILL_SQL
 from barlake.operators.generator import MINUTE_GRID_SQL
 from barlake.operators.quality import (
     BAD_TIMESTAMP_QUARANTINE_SQL,
     DUPLICATE_CONFLICTS_SQL,
+    NULL_FIELD_PROFILE_SQL,
+    OFF_DATE_ROWS_SQL,
+    SNAPSHOT_RECONCILIATION_SQL,
     SNAPSHOT_ARRIVAL_LAG_SQL,
     SNAPSHOT_OVERLAP_SQL,
 )
+from barlake.plans.jobs import GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
+from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL, SNAPSHOT_TEXT_PARSE_SQL
 from barlake.sources.tables import TABLE_COLUMNS
 
 CASES = {
@@ -33,6 +38,14 @@ CASES = {
     "parse_bar_timestamp": (q.parse_bar_timestamp_table, PARSE_BAR_TIMESTAMP_SQL),
     "minute_grid": (q.minute_grid, MINUTE_GRID_SQL),
     "bad_timestamp_quarantine": (q.bad_timestamp_quarantine, BAD_TIMESTAMP_QUARANTINE_SQL),
+    "snapshot_text_parse": (q.snapshot_text_parse, SNAPSHOT_TEXT_PARSE_SQL),
+    "bronze_day_scan": (q.bronze_day_scan, BRONZE_DAY_SCAN_SQL),
+    "silver_backfill": (q.silver_backfill, SILVER_BACKFILL_SQL),
+    "gold_backfill": (q.gold_backfill, GOLD_BACKFILL_SQL),
+    "gold_partition_inventory": (q.gold_partition_inventory, GOLD_PARTITION_INVENTORY_SQL),
+    "off_date_rows": (q.off_date_rows, OFF_DATE_ROWS_SQL),
+    "null_field_profile": (q.null_field_profile, NULL_FIELD_PROFILE_SQL),
+    "snapshot_reconciliation": (q.snapshot_reconciliation, SNAPSHOT_RECONCILIATION_SQL),
 }
 
 
