@@ -343,3 +343,30 @@ _REPORT_SQL = _silver_based_sql()
 OFF_DATE_ROWS_SQL = _REPORT_SQL["off_date_rows"]
 NULL_FIELD_PROFILE_SQL = _REPORT_SQL["null_field_profile"]
 SNAPSHOT_RECONCILIATION_SQL = _REPORT_SQL["snapshot_reconciliation"]
+
+
+def _violations_sql() -> str:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    def num(c: str) -> str:
+        return f"({c} is not null and not isnan({c}))"
+
+    prices = ["price_open", "price_high", "price_low", "price"]
+    rules = {
+        "missing_price": " or ".join(f"{c} is null" for c in prices),
+        "nan_price": " or ".join(f"coalesce(isnan({c}), false)" for c in prices),
+        "non_positive_price": " or ".join(f"({num(c)} and {c} <= 0)" for c in prices),
+        "low_above_body": f"{num('price_low')} and {num('price_open')} and {num('price')} and price_low > least(price_open, price)",
+        "high_below_body": f"{num('price_high')} and {num('price_open')} and {num('price')} and price_high < greatest(price_open, price)",
+        "bad_volume": f"not {num('volume')} or volume <= 0",
+    }
+    cases = ", ".join(f"case when {cond} then '{name}' end" for name, cond in rules.items())
+    return f"""
+select year, month, day, asset, "timestamp", engine_metadata_load_id, rule
+from (select *, unnest([{cases}]) as rule from ({SILVER_BACKFILL_SQL}))
+where rule is not null
+"""
+
+
+# DuckDB statement of the bar-shape rules over silver, used to test ohlc_violations.
+OHLC_VIOLATIONS_SQL = _violations_sql()

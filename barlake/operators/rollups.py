@@ -85,3 +85,64 @@ def market_daily_summary(snapshot_files: DataFrame, bronze: DataFrame, silver: D
             "total_volume",
         )
     )
+
+
+def _rollup_sql() -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+    from barlake.plans.jobs import half_up_sql
+
+    measures = f"""{half_up_sql("price", 4, True)} as avg_price, max(price) as max_price, min(price) as min_price,
+       {half_up_sql("volume", 2, False)} as total_volume, count("timestamp") as ticks"""
+    silver = f"(select *, make_date(year::int, month::int, day::int) as path_date from ({SILVER_BACKFILL_SQL}))"
+    return {
+        "weekly": f"""
+select date_trunc('week', path_date)::date as week_start, asset, {measures},
+       count(distinct path_date)::bigint as days
+from {silver} group by 1, 2
+""",
+        "monthly": f"""
+select year, month, asset, {measures}, count(distinct path_date)::bigint as days
+from {silver} group by year, month, asset
+""",
+        "lifetime": f"""
+select asset, min(path_date) as first_day, max(path_date) as last_day, count(distinct path_date)::bigint as days,
+       count("timestamp") as ticks, {half_up_sql("price", 4, True)} as avg_price, max(price) as max_price,
+       min(price) as min_price, {half_up_sql("volume", 2, False)} as total_volume
+from {silver} group by asset
+""",
+        "summary": f"""
+with objects as (
+    select year, month, day, count(*)::bigint as objects,
+           count(*) filter (where landed_at is null
+                            or landed_at > make_date(year::int, month::int, day::int) + interval 3 day)::bigint as late_objects
+    from snapshot_files group by year, month, day
+),
+records as (select year, month, day, count(*)::bigint as bronze_records from ({_bronze_sql()}) group by all),
+silver as (
+    select year, month, day, count(*)::bigint as silver_rows,
+           count(*) filter (where "timestamp" is null)::bigint as null_timestamps,
+           count(distinct asset)::bigint as assets, {half_up_sql("volume", 2, False)} as total_volume
+    from ({SILVER_BACKFILL_SQL}) group by all
+)
+select o.year, o.month, o.day, o.objects, o.late_objects, coalesce(r.bronze_records, 0)::bigint as bronze_records,
+       coalesce(s.silver_rows, 0)::bigint as silver_rows, coalesce(s.null_timestamps, 0)::bigint as null_timestamps,
+       coalesce(s.assets, 0)::bigint as assets, s.total_volume
+from objects o
+left join records r using (year, month, day)
+left join silver s using (year, month, day)
+""",
+    }
+
+
+def _bronze_sql() -> str:
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    return BRONZE_DAY_SCAN_SQL
+
+
+# DuckDB statements of the roll-ups and the daily summary, used to test them.
+_ROLLUP_SQL = _rollup_sql()
+WEEKLY_ASSET_METRICS_SQL = _ROLLUP_SQL["weekly"]
+MONTHLY_ASSET_METRICS_SQL = _ROLLUP_SQL["monthly"]
+ASSET_LIFETIME_SUMMARY_SQL = _ROLLUP_SQL["lifetime"]
+MARKET_DAILY_SUMMARY_SQL = _ROLLUP_SQL["summary"]

@@ -256,24 +256,27 @@ def gold_partition_inventory(gold: DataFrame) -> DataFrame:
     )
 
 
+def half_up_sql(col: str, scale: int, mean: bool) -> str:
+    """DuckDB aggregate expression: the exact mean (or sum) of ``col`` rounded half away from
+    zero to ``scale`` decimals, NaN if any value is NaN, null over no values."""
+    units = f"sum(case when isfinite({col}) then round({col} * 1e{scale + 4})::hugeint end)"
+    n = f"count({col}) filter (where isfinite({col}))"
+    divisor = f"({n} * 10000)" if mean else "10000"
+    return (
+        f"case when bool_or(isnan({col})) then 'NaN'::double when {n} = 0 then null "
+        f"else sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 1e{scale} end"
+    )
+
+
 def _gold_sql() -> str:
     from barlake.operators.dedup import SILVER_BACKFILL_SQL
 
-    def rounded(col: str, divisor: str, scale: int) -> str:
-        units = f"sum(case when isfinite({col}) then round({col} * 1e{scale + 4})::hugeint end)"
-        n = f"count({col}) filter (where isfinite({col}))"
-        return (
-            f"case when bool_or(isnan({col})) then 'NaN'::double when {n} = 0 then null "
-            f"else sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 1e{scale} end"
-        )
-
-    price_n = "(count(price) filter (where isfinite(price)) * 10000)"
     return f"""
 select asset,
-       {rounded("price", price_n, 4)} as avg_daily_price,
+       {half_up_sql("price", 4, True)} as avg_daily_price,
        max(price) as max_daily_price,
        min(price) as min_daily_price,
-       {rounded("volume", "10000", 2)} as total_daily_volume,
+       {half_up_sql("volume", 2, False)} as total_daily_volume,
        count("timestamp") as total_ticks_processed,
        year, month, day
 from ({SILVER_BACKFILL_SQL})

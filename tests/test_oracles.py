@@ -18,10 +18,17 @@ from barlake.operators.quality import (
     DUPLICATE_CONFLICTS_SQL,
     NULL_FIELD_PROFILE_SQL,
     OFF_DATE_ROWS_SQL,
+    OHLC_VIOLATIONS_SQL,
     SNAPSHOT_RECONCILIATION_SQL,
     SNAPSHOT_ARRIVAL_LAG_SQL,
     SNAPSHOT_OVERLAP_SQL,
 )
+from barlake.operators.rollups import (
+    ASSET_LIFETIME_SUMMARY_SQL,
+    MARKET_DAILY_SUMMARY_SQL,
+    MONTHLY_ASSET_METRICS_SQL,
+    WEEKLY_ASSET_METRICS_SQL,
+)
 from barlake.plans.jobs import GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
 from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL, SNAPSHOT_TEXT_PARSE_SQL
@@ -46,6 +53,11 @@ CASES = {
     "off_date_rows": (q.off_date_rows, OFF_DATE_ROWS_SQL),
     "null_field_profile": (q.null_field_profile, NULL_FIELD_PROFILE_SQL),
     "snapshot_reconciliation": (q.snapshot_reconciliation, SNAPSHOT_RECONCILIATION_SQL),
+    "weekly_asset_metrics": (q.weekly_asset_metrics, WEEKLY_ASSET_METRICS_SQL),
+    "monthly_asset_metrics": (q.monthly_asset_metrics, MONTHLY_ASSET_METRICS_SQL),
+    "asset_lifetime_summary": (q.asset_lifetime_summary, ASSET_LIFETIME_SUMMARY_SQL),
+    "market_daily_summary": (q.market_daily_summary, MARKET_DAILY_SUMMARY_SQL),
+    "ohlc_violations": (q.ohlc_violations, OHLC_VIOLATIONS_SQL),
 }
 
 
