@@ -177,3 +177,57 @@ def end_of_day_marks(silver: DataFrame, last_day: str = "2025-10-30") -> DataFra
         .select("asset", F.explode(F.sequence("marked_on", "_upto")).alias("day"), "mark", "marked_on")
         .select("asset", "day", "mark", "marked_on", F.datediff("day", "marked_on").alias("stale_days"))
     )
+
+
+def _candle_sql() -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    timed = f"""(select *, make_date(year::int, month::int, day::int) as path_date from ({SILVER_BACKFILL_SQL})
+                 where asset is not null and "timestamp" is not null)"""
+    returns = f"""
+with closes as (
+    select year, month, day, asset, path_date, arg_max_null(price, "timestamp") as close
+    from {timed} group by all
+),
+lagged as (
+    select *, lag(path_date) over w as prev_day, lag(close) over w as prev_close
+    from closes window w as (partition by asset order by path_date)
+)
+select year, month, day, asset, close, prev_day, prev_close,
+       case when close is not null and not isnan(close) and prev_close is not null and not isnan(prev_close)
+                 and prev_close <> 0 then close / prev_close - 1 end as ret
+from lagged
+"""
+    return {
+        "daily_returns": returns,
+        "top_movers": f"""
+select year, month, day, rank::int as rank, asset, ret
+from (select *, row_number() over (partition by year, month, day order by abs(ret) desc, asset asc) as rank
+      from ({returns}) where ret is not null and not isnan(ret))
+where rank <= 5
+""",
+        "end_of_day_marks": f"""
+with closes as (
+    select asset, path_date as marked_on, arg_max(price, "timestamp") as mark
+    from {timed} where price is not null and not isnan(price) group by all
+),
+spans as (
+    select *, least(coalesce(lead(marked_on) over (partition by asset order by marked_on) - 1, date '2025-10-30'),
+                    date '2025-10-30') as upto
+    from closes
+)
+select asset, unnest(generate_series(marked_on, upto, interval 1 day))::date as day, mark, marked_on
+from spans where marked_on <= upto
+""",
+    }
+
+
+# DuckDB statements of the close-based series, used to test them.
+_CANDLE_SQL = _candle_sql()
+DAILY_RETURNS_SQL = _CANDLE_SQL["daily_returns"]
+TOP_MOVERS_SQL = _CANDLE_SQL["top_movers"]
+END_OF_DAY_MARKS_SQL = (
+    "select asset, day, mark, marked_on, (day - marked_on)::int as stale_days from ("
+    + _CANDLE_SQL["end_of_day_marks"]
+    + ")"
+)

@@ -11,6 +11,7 @@ import pytest
 
 from barlake import entrypoints as q
 from barlake.functions.timestamps import PARSE_BAR_TIMESTAMP_SQL
+from barlake.operators.candles import DAILY_RETURNS_SQL, END_OF_DAY_MARKS_SQL, TOP_MOVERS_SQL
 from barlake.operators.dedup import BAR_DEDUP_SQL, SILVER_BACKFILL_SQL
 from barlake.operators.generator import MINUTE_GRID_SQL
 from barlake.operators.quality import (
@@ -58,6 +59,9 @@ CASES = {
     "asset_lifetime_summary": (q.asset_lifetime_summary, ASSET_LIFETIME_SUMMARY_SQL),
     "market_daily_summary": (q.market_daily_summary, MARKET_DAILY_SUMMARY_SQL),
     "ohlc_violations": (q.ohlc_violations, OHLC_VIOLATIONS_SQL),
+    "daily_returns": (q.daily_returns, DAILY_RETURNS_SQL),
+    "top_movers": (q.top_movers, TOP_MOVERS_SQL),
+    "end_of_day_marks": (q.end_of_day_marks, END_OF_DAY_MARKS_SQL),
 }
 
 
