@@ -370,3 +370,34 @@ where rule is not null
 
 # DuckDB statement of the bar-shape rules over silver, used to test ohlc_violations.
 OHLC_VIOLATIONS_SQL = _violations_sql()
+
+
+def _slot_coverage_sql() -> str:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    first, last = "date '2025-09-01'", "date '2025-10-30'"
+    start = f"greatest(listed_on, {first})"
+    stop = f"least(coalesce(delisted_on, {last}), {last})"
+    return f"""
+with listed as (
+    select asset_ticker, day, count(*)::int as active_slots
+    from (select asset_ticker, unnest(generate_series({start}, {stop}, interval 1 day))::date as day
+          from ticker_slots where {start} <= {stop})
+    group by all
+),
+bars as (
+    select asset as asset_ticker, make_date(year::int, month::int, day::int) as day, count(*)::bigint as silver_rows
+    from ({SILVER_BACKFILL_SQL})
+    where asset in (select asset_ticker from ticker_slots)
+      and make_date(year::int, month::int, day::int) between {first} and {last}
+    group by all
+)
+select asset_ticker, day, coalesce(active_slots, 0)::int as active_slots, coalesce(silver_rows, 0)::bigint as silver_rows,
+       case when coalesce(active_slots, 0) > 0 and coalesce(silver_rows, 0) > 0 then 'ok'
+            when coalesce(active_slots, 0) > 0 then 'missing' else 'unlisted' end as status
+from listed full join bars using (asset_ticker, day)
+"""
+
+
+# DuckDB statement of slot coverage for 2025-09-01 to 2025-10-30, used to test it.
+TICKER_SLOT_COVERAGE_SQL = _slot_coverage_sql()

@@ -197,3 +197,50 @@ def return_correlation(silver: DataFrame, min_overlap: int = 30, blocks: int = 4
         return pd.DataFrame(out, columns=["year", "month", "day", "asset_a", "asset_b", "n", "corr"])
 
     return tiles.groupBy(*DAY_COLS, "bi", "bj").applyInPandas(pairs, CORRELATION_SCHEMA)
+
+
+def _series_sql() -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    timed = f"""(select *, make_date(year::int, month::int, day::int) as path_date from ({SILVER_BACKFILL_SQL})
+                 where asset is not null and "timestamp" is not null)"""
+    return {
+        "walk_continuity_check": f"""
+with t as (select * from {timed}),
+pairs as (
+    select c.year, c.month, c.day, c.asset, c."timestamp", p.price as prev_close, c.price_open
+    from t c join t p
+      on c.year = p.year and c.month = p.month and c.day = p.day and c.asset = p.asset
+     and p."timestamp" = c."timestamp" - interval 1 minute
+)
+select *, price_open / prev_close - 1 as jump
+from pairs
+where prev_close is not null and not isnan(prev_close) and prev_close <> 0
+  and price_open is not null and not isnan(price_open) and abs(price_open / prev_close - 1) > 0.01
+""",
+        "minute_coverage_gaps": f"""
+with t as (select * from {timed} where "timestamp"::date = path_date),
+minutes as (
+    select distinct year, month, day, asset, hour("timestamp") * 60 + minute("timestamp") as m from t
+),
+gaps as (
+    select *, m - coalesce(lag(m) over (partition by year, month, day, asset order by m), -1) - 1 as gap_before
+    from minutes
+),
+per_group as (
+    select year, month, day, asset, count(*)::bigint as minutes_present,
+           greatest(max(gap_before), 1439 - max(m))::bigint as longest_gap
+    from gaps group by all
+),
+bounds as (select year, month, day, asset, min("timestamp") as first_minute, max("timestamp") as last_minute from t group by all)
+select year, month, day, asset, minutes_present, (1440 - minutes_present)::bigint as minutes_missing, longest_gap,
+       first_minute, last_minute
+from per_group join bounds using (year, month, day, asset)
+""",
+    }
+
+
+# DuckDB statements of the minute-series checks, used to test them.
+_SERIES_SQL = _series_sql()
+WALK_CONTINUITY_CHECK_SQL = _SERIES_SQL["walk_continuity_check"]
+MINUTE_COVERAGE_GAPS_SQL = _SERIES_SQL["minute_coverage_gaps"]

@@ -20,6 +20,7 @@ from barlake.operators.quality import (
     NULL_FIELD_PROFILE_SQL,
     OFF_DATE_ROWS_SQL,
     OHLC_VIOLATIONS_SQL,
+    TICKER_SLOT_COVERAGE_SQL,
     SNAPSHOT_RECONCILIATION_SQL,
     SNAPSHOT_ARRIVAL_LAG_SQL,
     SNAPSHOT_OVERLAP_SQL,
@@ -30,6 +31,7 @@ from barlake.operators.rollups import (
     MONTHLY_ASSET_METRICS_SQL,
     WEEKLY_ASSET_METRICS_SQL,
 )
+from barlake.operators.series import MINUTE_COVERAGE_GAPS_SQL, WALK_CONTINUITY_CHECK_SQL
 from barlake.plans.jobs import GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
 from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL, SNAPSHOT_TEXT_PARSE_SQL
@@ -62,6 +64,9 @@ CASES = {
     "daily_returns": (q.daily_returns, DAILY_RETURNS_SQL),
     "top_movers": (q.top_movers, TOP_MOVERS_SQL),
     "end_of_day_marks": (q.end_of_day_marks, END_OF_DAY_MARKS_SQL),
+    "walk_continuity_check": (q.walk_continuity_check, WALK_CONTINUITY_CHECK_SQL),
+    "minute_coverage_gaps": (q.minute_coverage_gaps, MINUTE_COVERAGE_GAPS_SQL),
+    "ticker_slot_coverage": (q.ticker_slot_coverage, TICKER_SLOT_COVERAGE_SQL),
 }
 
 
