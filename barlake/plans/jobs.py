@@ -293,3 +293,24 @@ select year, month, day, count(*)::bigint as rows, count(asset)::bigint as asset
 from ({GOLD_BACKFILL_SQL})
 group by year, month, day
 """
+
+# The path day a single-day run picks when none is given: the one with the most objects, the
+# latest such day on ties.
+BUSIEST_DAY_SQL = """
+select year, month, day from snapshot_files group by year, month, day
+order by count(*) desc, year desc, month desc, day desc limit 1
+"""
+
+
+def _day_run_sql() -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    pick = f"(year, month, day) in ({BUSIEST_DAY_SQL})"
+    return {
+        "silver": f"select * from ({SILVER_BACKFILL_SQL}) where {pick}",
+        "gold": f"select * from ({GOLD_BACKFILL_SQL}) where {pick}",
+    }
+
+
+SILVER_DAY_RUN_SQL = _day_run_sql()["silver"]
+DAILY_RUN_SQL = _day_run_sql()["gold"]

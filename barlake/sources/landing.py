@@ -135,3 +135,21 @@ def with_snapshot_id(landed: DataFrame, snapshot_files: DataFrame) -> DataFrame:
     """Attach ``snapshot_id`` to read-back bronze rows by their day and object folder."""
     files = snapshot_files.select("snapshot_id", *DAY_COLS, object_name().alias(OBJECT_COL))
     return landed.join(files, [*DAY_COLS, OBJECT_COL])
+
+
+def _landing_sql() -> dict[str, str]:
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    return {
+        "land_snapshots": BRONZE_DAY_SCAN_SQL,
+        "bronze_to_json_lines": """
+select b.snapshot_id, f.year, f.month, f.day, b."timestamp", b.asset_ticker, b.price_open, b.price_high,
+       b.price_low, b.price_close, b.volume_24h, b.engine_metadata_load_id
+from bar_records b join snapshot_files f on f.snapshot_id = b.snapshot_id and f.layout = 'array'
+""",
+    }
+
+
+# DuckDB statements of what landing writes and reads back, used to test the landing jobs.
+LAND_SNAPSHOTS_SQL = _landing_sql()["land_snapshots"]
+BRONZE_TO_JSON_LINES_SQL = _landing_sql()["bronze_to_json_lines"]

@@ -32,9 +32,10 @@ from barlake.operators.rollups import (
     WEEKLY_ASSET_METRICS_SQL,
 )
 from barlake.operators.series import MINUTE_COVERAGE_GAPS_SQL, WALK_CONTINUITY_CHECK_SQL
-from barlake.plans.jobs import GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL
+from barlake.plans.jobs import DAILY_RUN_SQL, GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL, SILVER_DAY_RUN_SQL
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
 from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL, SNAPSHOT_TEXT_PARSE_SQL
+from barlake.sources.landing import BRONZE_TO_JSON_LINES_SQL, LAND_SNAPSHOTS_SQL
 from barlake.sources.tables import TABLE_COLUMNS
 
 CASES = {
@@ -67,6 +68,10 @@ CASES = {
     "walk_continuity_check": (q.walk_continuity_check, WALK_CONTINUITY_CHECK_SQL),
     "minute_coverage_gaps": (q.minute_coverage_gaps, MINUTE_COVERAGE_GAPS_SQL),
     "ticker_slot_coverage": (q.ticker_slot_coverage, TICKER_SLOT_COVERAGE_SQL),
+    "land_snapshots": (q.land_snapshots, LAND_SNAPSHOTS_SQL),
+    "bronze_to_json_lines": (q.bronze_to_json_lines, BRONZE_TO_JSON_LINES_SQL),
+    "silver_day_run": (q.silver_day_run, SILVER_DAY_RUN_SQL),
+    "daily_run": (q.daily_run, DAILY_RUN_SQL),
 }
 
 
