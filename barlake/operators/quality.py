@@ -401,3 +401,46 @@ from listed full join bars using (asset_ticker, day)
 
 # DuckDB statement of slot coverage for 2025-09-01 to 2025-10-30, used to test it.
 TICKER_SLOT_COVERAGE_SQL = _slot_coverage_sql()
+
+
+def _object_sql() -> dict[str, str]:
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    bar_date = (
+        "case when regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') "
+        "then try_strptime(\"timestamp\", '%Y-%m-%d %H:%M:%S')::date end"
+    )
+    return {
+        "object_date_alignment": f"""
+with b as (select snapshot_id, {bar_date} as bar_date from ({BRONZE_DAY_SCAN_SQL})),
+f as (select snapshot_id, year, month, day, logical_date, make_date(year::int, month::int, day::int) as path_date
+      from snapshot_files)
+select snapshot_id, year, month, day, logical_date,
+       count(*)::bigint as records,
+       count(bar_date)::bigint as parsed,
+       count(*) filter (where bar_date = path_date)::bigint as on_path_day,
+       count(*) filter (where bar_date = logical_date)::bigint as on_logical_date,
+       count(*) filter (where bar_date <> path_date and bar_date <> logical_date)::bigint as on_other_dates,
+       count(*) filter (where bar_date = path_date) * 2 < count(bar_date) as misfiled
+from b join f using (snapshot_id)
+group by snapshot_id, year, month, day, logical_date
+""",
+        "streaming_snapshot_monitor": f"""
+with counts as (select snapshot_id, count(*) as n from ({BRONZE_DAY_SCAN_SQL}) group by snapshot_id),
+objects as (
+    select f.*, coalesce(c.n, 0) as n from snapshot_files f left join counts c using (snapshot_id)
+    where f.landed_at is not null
+)
+select date_trunc('hour', landed_at) as window_start, date_trunc('hour', landed_at) + interval 1 hour as window_end,
+       count(*)::bigint as objects, sum(n)::bigint as records,
+       count(distinct (year, month, day))::bigint as days_touched,
+       count(*) filter (where landed_at > make_date(year::int, month::int, day::int) + interval 3 day)::bigint
+           as late_objects
+from objects
+group by 1, 2
+""",
+    }
+
+
+OBJECT_DATE_ALIGNMENT_SQL = _object_sql()["object_date_alignment"]
+STREAMING_SNAPSHOT_MONITOR_SQL = _object_sql()["streaming_snapshot_monitor"]

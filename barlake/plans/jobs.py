@@ -314,3 +314,22 @@ def _day_run_sql() -> dict[str, str]:
 
 SILVER_DAY_RUN_SQL = _day_run_sql()["silver"]
 DAILY_RUN_SQL = _day_run_sql()["gold"]
+
+
+def _late_days_sql(cutoff: str = "2025-10-15 00:00:00") -> str:
+    from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL
+
+    return f"""
+with late as (select * from snapshot_files where landed_at is null or landed_at > timestamp '{cutoff}'),
+listed as (
+    select year, month, day, count(*)::bigint as late_objects, max(landed_at) as latest_landed_at
+    from late group by year, month, day
+),
+records as (select year, month, day, count(*)::bigint as records from ({BRONZE_DAY_SCAN_SQL}) group by all)
+select l.year, l.month, l.day, l.late_objects, l.latest_landed_at, coalesce(r.records, 0)::bigint as records
+from listed l left join records r using (year, month, day)
+"""
+
+
+# DuckDB statement of the days with objects landed after the default cutoff.
+LATE_SNAPSHOT_RERUN_SQL = _late_days_sql()

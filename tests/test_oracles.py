@@ -18,12 +18,14 @@ from barlake.operators.quality import (
     BAD_TIMESTAMP_QUARANTINE_SQL,
     DUPLICATE_CONFLICTS_SQL,
     NULL_FIELD_PROFILE_SQL,
+    OBJECT_DATE_ALIGNMENT_SQL,
     OFF_DATE_ROWS_SQL,
     OHLC_VIOLATIONS_SQL,
-    TICKER_SLOT_COVERAGE_SQL,
-    SNAPSHOT_RECONCILIATION_SQL,
     SNAPSHOT_ARRIVAL_LAG_SQL,
     SNAPSHOT_OVERLAP_SQL,
+    SNAPSHOT_RECONCILIATION_SQL,
+    STREAMING_SNAPSHOT_MONITOR_SQL,
+    TICKER_SLOT_COVERAGE_SQL,
 )
 from barlake.operators.rollups import (
     ASSET_LIFETIME_SUMMARY_SQL,
@@ -32,7 +34,13 @@ from barlake.operators.rollups import (
     WEEKLY_ASSET_METRICS_SQL,
 )
 from barlake.operators.series import MINUTE_COVERAGE_GAPS_SQL, WALK_CONTINUITY_CHECK_SQL
-from barlake.plans.jobs import DAILY_RUN_SQL, GOLD_BACKFILL_SQL, GOLD_PARTITION_INVENTORY_SQL, SILVER_DAY_RUN_SQL
+from barlake.plans.jobs import (
+    DAILY_RUN_SQL,
+    GOLD_BACKFILL_SQL,
+    GOLD_PARTITION_INVENTORY_SQL,
+    LATE_SNAPSHOT_RERUN_SQL,
+    SILVER_DAY_RUN_SQL,
+)
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
 from barlake.sources.bronze import BRONZE_DAY_SCAN_SQL, SNAPSHOT_TEXT_PARSE_SQL
 from barlake.sources.landing import BRONZE_TO_JSON_LINES_SQL, LAND_SNAPSHOTS_SQL
@@ -72,6 +80,9 @@ CASES = {
     "bronze_to_json_lines": (q.bronze_to_json_lines, BRONZE_TO_JSON_LINES_SQL),
     "silver_day_run": (q.silver_day_run, SILVER_DAY_RUN_SQL),
     "daily_run": (q.daily_run, DAILY_RUN_SQL),
+    "late_snapshot_rerun": (q.late_snapshot_rerun, LATE_SNAPSHOT_RERUN_SQL),
+    "streaming_snapshot_monitor": (q.streaming_snapshot_monitor, STREAMING_SNAPSHOT_MONITOR_SQL),
+    "object_date_alignment": (q.object_date_alignment, OBJECT_DATE_ALIGNMENT_SQL),
 }
 
 
