@@ -333,3 +333,61 @@ from listed l left join records r using (year, month, day)
 
 # DuckDB statement of the days with objects landed after the default cutoff.
 LATE_SNAPSHOT_RERUN_SQL = _late_days_sql()
+
+
+def _over_objects(sql: str, condition: str) -> str:
+    """``sql`` with every read of snapshot_files limited to the objects meeting ``condition``."""
+    import re
+
+    placeholder = "__objects__"
+    limited = re.sub(r"\bsnapshot_files\b", placeholder, sql)
+    return limited.replace(placeholder, f"(select * from snapshot_files where {condition})")
+
+
+def _rerun_sql(cutoff: str = "2025-10-15 00:00:00") -> dict[str, str]:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    early = f"landed_at is not null and landed_at <= timestamp '{cutoff}'"
+    gold_early = _over_objects(GOLD_BACKFILL_SQL, early)
+    silver_early = _over_objects(SILVER_BACKFILL_SQL, early)
+    measures = ["avg_daily_price", "max_daily_price", "min_daily_price", "total_daily_volume", "total_ticks_processed"]
+    differs = " or ".join(f"s.{m} is distinct from e.{m}" for m in measures)
+    values = ["price_open", "price_high", "price_low", "price", "volume", "engine_metadata_load_id"]
+    changed = " or ".join(f"b.{v} is distinct from a.{v}" for v in values)
+    timed = "where asset is not null and \"timestamp\" is not null"
+    return {
+        "audit": f"""
+select coalesce(s.year, e.year) as year, coalesce(s.month, e.month) as month, coalesce(s.day, e.day) as day,
+       case when s.year is null then e.asset else s.asset end as asset,
+       case when s.year is null then 'missing' when e.year is null then 'extra' when {differs} then 'differs' end as status
+from ({gold_early}) s
+full join ({GOLD_BACKFILL_SQL}) e
+  on s.year = e.year and s.month = e.month and s.day = e.day and s.asset is not distinct from e.asset
+where s.year is null or e.year is null or {differs}
+""",
+        "diff": f"""
+select year, month, day, asset, "timestamp",
+       case when b._present is null then 'insert' when a._present is null then 'delete' else 'update' end as change,
+       b.price as old_price, a.price as new_price
+from (select *, true as _present from ({silver_early}) {timed}) b
+full join (select *, true as _present from ({SILVER_BACKFILL_SQL}) {timed}) a
+  using (year, month, day, asset, "timestamp")
+where b._present is null or a._present is null or {changed}
+""",
+        "day_rerun": f"""
+with d as (
+    select year, month, day from snapshot_files
+    where landed_at is null or landed_at > timestamp '{cutoff}'
+    order by year desc, month desc, day desc limit 1
+)
+select g.* from ({gold_early}) g anti join d using (year, month, day)
+union all
+select g.* from ({GOLD_BACKFILL_SQL}) g semi join d using (year, month, day)
+""",
+    }
+
+
+# DuckDB statements of the audit, the silver diff and the one-day rerun for the default cutoff.
+GOLD_SILVER_AUDIT_SQL = _rerun_sql()["audit"]
+SILVER_DAY_DIFF_SQL = _rerun_sql()["diff"]
+DAY_RERUN_SQL = _rerun_sql()["day_rerun"]

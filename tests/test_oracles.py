@@ -36,9 +36,12 @@ from barlake.operators.rollups import (
 from barlake.operators.series import MINUTE_COVERAGE_GAPS_SQL, WALK_CONTINUITY_CHECK_SQL
 from barlake.plans.jobs import (
     DAILY_RUN_SQL,
+    DAY_RERUN_SQL,
     GOLD_BACKFILL_SQL,
     GOLD_PARTITION_INVENTORY_SQL,
+    GOLD_SILVER_AUDIT_SQL,
     LATE_SNAPSHOT_RERUN_SQL,
+    SILVER_DAY_DIFF_SQL,
     SILVER_DAY_RUN_SQL,
 )
 from barlake.plans.requests import RUN_DATE_CHECK_SQL, RUN_REQUEST_PLAN_SQL, RUN_REQUEST_PRECHECK_SQL
@@ -83,6 +86,9 @@ CASES = {
     "late_snapshot_rerun": (q.late_snapshot_rerun, LATE_SNAPSHOT_RERUN_SQL),
     "streaming_snapshot_monitor": (q.streaming_snapshot_monitor, STREAMING_SNAPSHOT_MONITOR_SQL),
     "object_date_alignment": (q.object_date_alignment, OBJECT_DATE_ALIGNMENT_SQL),
+    "gold_silver_audit": (q.gold_silver_audit, GOLD_SILVER_AUDIT_SQL),
+    "silver_day_diff": (q.silver_day_diff, SILVER_DAY_DIFF_SQL),
+    "day_rerun": (q.day_rerun, DAY_RERUN_SQL),
 }
 
 
