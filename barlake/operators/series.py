@@ -244,3 +244,44 @@ from per_group join bounds using (year, month, day, asset)
 _SERIES_SQL = _series_sql()
 WALK_CONTINUITY_CHECK_SQL = _SERIES_SQL["walk_continuity_check"]
 MINUTE_COVERAGE_GAPS_SQL = _SERIES_SQL["minute_coverage_gaps"]
+
+
+def _forward_fill_sql() -> str:
+    from barlake.operators.dedup import SILVER_BACKFILL_SQL
+
+    return f"""
+with t as (
+    select * from ({SILVER_BACKFILL_SQL})
+    where asset is not null and "timestamp" is not null
+      and "timestamp"::date = make_date(year::int, month::int, day::int)
+),
+bars as (select year, month, day, asset, date_trunc('minute', "timestamp") as minute, "timestamp", price from t),
+firsts as (select year, month, day, asset, min(minute) as first_minute from bars group by all),
+grid as (
+    select year, month, day, asset,
+           unnest(generate_series(first_minute, make_timestamp(year::int, month::int, day::int, 23, 59, 0),
+                                  interval 1 minute)) as minute
+    from firsts
+),
+combined as (
+    select year, month, day, asset, minute, "timestamp", price, 0 as kind from bars
+    union all
+    select year, month, day, asset, minute, null, null, 1 from grid
+),
+filled as (
+    select *,
+           last_value(price ignore nulls) over (w rows between unbounded preceding and current row) as carried,
+           lag(kind) over w as prev_kind,
+           lag(minute) over w as prev_minute
+    from combined
+    window w as (partition by year, month, day, asset order by minute, kind, "timestamp")
+)
+select year, month, day, asset, minute, carried as price,
+       not coalesce(prev_kind = 0 and prev_minute = minute, false) as filled
+from filled
+where kind = 1
+"""
+
+
+# DuckDB statement of the forward-filled minute series, used to test forward_fill_minutes.
+FORWARD_FILL_MINUTES_SQL = _forward_fill_sql()

@@ -33,7 +33,11 @@ from barlake.operators.rollups import (
     MONTHLY_ASSET_METRICS_SQL,
     WEEKLY_ASSET_METRICS_SQL,
 )
-from barlake.operators.series import MINUTE_COVERAGE_GAPS_SQL, WALK_CONTINUITY_CHECK_SQL
+from barlake.operators.series import (
+    FORWARD_FILL_MINUTES_SQL,
+    MINUTE_COVERAGE_GAPS_SQL,
+    WALK_CONTINUITY_CHECK_SQL,
+)
 from barlake.plans.jobs import (
     DAILY_RUN_SQL,
     DAY_RERUN_SQL,
@@ -89,6 +93,7 @@ CASES = {
     "gold_silver_audit": (q.gold_silver_audit, GOLD_SILVER_AUDIT_SQL),
     "silver_day_diff": (q.silver_day_diff, SILVER_DAY_DIFF_SQL),
     "day_rerun": (q.day_rerun, DAY_RERUN_SQL),
+    "forward_fill_minutes": (q.forward_fill_minutes, FORWARD_FILL_MINUTES_SQL),
 }
 
 
