@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from barlake.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, DAY_COLS
 
 _BLANK = r"^\s*$"
+_TEXT_FIELDS = ("timestamp", "asset_ticker")
+_NON_TEXT_VALUE = r'"(timestamp|asset_ticker)"\s*:\s*[^"\s]'
+# Strings that Spark's JSON reader accepts as doubles.
+_NON_NUMERIC = ("NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "INF")
 
 
 # Strict JSON, as a standard parser reads it: double quotes only, no comments, no unquoted
@@ -55,15 +59,43 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     # Records are parsed inside the array, before the explode, so each is parsed once rather
     # than once per extracted field.
-    records = F.transform(_line_items(line), lambda item: F.from_json(item, BRONZE_SCHEMA, JSON_OPTIONS))
+    # Records are parsed inside the array, before the explode, so each is parsed once rather
+    # than once per extracted field. Text fields are parsed a second time as numbers and as
+    # booleans: Spark's reader turns any JSON value into text, while a number or a boolean in
+    # a text field is of the wrong type and must read as null.
+    text_probe = "struct<timestamp: double, asset_ticker: double>"
+    flag_probe = "struct<timestamp: boolean, asset_ticker: boolean>"
+    def parse(item: Column) -> Column:
+        # Only a record whose text field is followed by something other than a quote can hold
+        # a non-string there, so only such records pay for the extra parses.
+        suspect = item.rlike(_NON_TEXT_VALUE)
+        return F.struct(
+            F.from_json(item, BRONZE_SCHEMA, JSON_OPTIONS).alias("r"),
+            F.when(suspect, F.from_json(item, text_probe, JSON_OPTIONS)).alias("n"),
+            F.when(suspect, F.from_json(item, flag_probe, JSON_OPTIONS)).alias("b"),
+        )
+
+    records = F.transform(_line_items(line), parse)
     items = (
         df.where(line.isNotNull() & ~line.rlike(_BLANK))
         .select(*keep, F.posexplode(records).alias("_pos", "_record"))
     )
+
+    def field(name: str) -> Column:
+        value = F.col("_record.r").getField(name)
+        if name not in _TEXT_FIELDS:
+            return value.alias(name)
+        as_number = F.col("_record.n").getField(name)
+        as_flag = F.col("_record.b").getField(name)
+        # A JSON string such as "NaN" also reads as a number; its text is then one of the
+        # non-numeric spellings, which a JSON number can never print as.
+        wrong = as_flag.isNotNull() | (as_number.isNotNull() & ~value.isin(*_NON_NUMERIC))
+        return F.when(~wrong, value).alias(name)
+
     return items.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
-        *[F.col("_record").getField(f).alias(f) for f in BRONZE_FIELDS],
+        *[field(f) for f in BRONZE_FIELDS],
     )
 
 

@@ -198,10 +198,14 @@ def test_json_line_rules(spark):
         '{"timestamp": "t9", "price_open": NaN}',
         "{'timestamp': 'single quotes'}",
         '{"timestamp": "t11", }',
+        '{"timestamp": 20251010, "asset_ticker": true, "price_close": 1}',
+        '{"timestamp": "NaN", "asset_ticker": "Infinity"}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
     by_line = {r.line_no: r for r in parse_json_lines(df).collect()}
-    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8, 9, 10, 11}
+    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13}
+    assert (by_line[12].timestamp, by_line[12].asset_ticker, by_line[12].price_close) == (None, None, 1.0)
+    assert (by_line[13].timestamp, by_line[13].asset_ticker) == ("NaN", "Infinity")
     assert by_line[9].timestamp == "t9" and math.isnan(by_line[9].price_open)
     assert by_line[10].timestamp is None and by_line[11].timestamp is None
     assert by_line[0].price_open is None and by_line[0].price_high is None and by_line[0].price_close == 2.0
