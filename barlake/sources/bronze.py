@@ -23,9 +23,10 @@ from barlake.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, DAY_COLS
 
 _BLANK = r"^\s*$"
 _TEXT_FIELDS = ("timestamp", "asset_ticker")
+_DOUBLE_FIELDS = ("price_open", "price_high", "price_low", "price_close", "volume_24h")
 _NON_TEXT_VALUE = r'"(timestamp|asset_ticker)"\s*:\s*[^"\s]'
 # Strings that Spark's JSON reader accepts as doubles.
-_NON_NUMERIC = ("NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "INF")
+_NON_NUMERIC = ("NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "-INF")
 
 
 # Strict JSON, as a standard parser reads it: double quotes only, no comments, no unquoted
@@ -70,6 +71,7 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         # a non-string there, so only such records pay for the extra parses.
         suspect = item.rlike(_NON_TEXT_VALUE)
         return F.struct(
+            item.alias("t"),
             F.from_json(item, BRONZE_SCHEMA, JSON_OPTIONS).alias("r"),
             F.when(suspect, F.from_json(item, text_probe, JSON_OPTIONS)).alias("n"),
             F.when(suspect, F.from_json(item, flag_probe, JSON_OPTIONS)).alias("b"),
@@ -83,6 +85,11 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 
     def field(name: str) -> Column:
         value = F.col("_record.r").getField(name)
+        if name in _DOUBLE_FIELDS:
+            # Spark also reads the strings "+INF", "+Infinity" and "-INF" as infinities; only
+            # "Infinity" and "-Infinity" name one here.
+            other_spelling = F.col("_record.t").rlike(rf'"{name}"\s*:\s*"(\+INF|\+Infinity|-INF)"')
+            return F.when(~(F.abs(value) == F.lit(float("inf"))) | ~other_spelling, value).alias(name)
         if name not in _TEXT_FIELDS:
             return value.alias(name)
         as_number = F.col("_record.n").getField(name)

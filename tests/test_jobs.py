@@ -200,10 +200,12 @@ def test_json_line_rules(spark):
         '{"timestamp": "t11", }',
         '{"timestamp": 20251010, "asset_ticker": true, "price_close": 1}',
         '{"timestamp": "NaN", "asset_ticker": "Infinity"}',
+        '{"timestamp": "t14", "price_open": "+INF", "price_high": "Infinity", "price_low": "-INF"}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
     by_line = {r.line_no: r for r in parse_json_lines(df).collect()}
-    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13}
+    assert set(by_line) == {0, 1, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14}
+    assert (by_line[14].price_open, by_line[14].price_high, by_line[14].price_low) == (None, float("inf"), None)
     assert (by_line[12].timestamp, by_line[12].asset_ticker, by_line[12].price_close) == (None, None, 1.0)
     assert (by_line[13].timestamp, by_line[13].asset_ticker) == ("NaN", "Infinity")
     assert by_line[9].timestamp == "t9" and math.isnan(by_line[9].price_open)
