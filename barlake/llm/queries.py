@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.embedding_dedup import embedding_links
 from barlake.llm.exact_dedup import exact_duplicates
 from barlake.llm.jaccard_join import jaccard_groups
 from barlake.llm.mixing import mix_sources
@@ -66,3 +67,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles, over any number of links."""
     return jaccard_groups(_read(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of at least 0.93."""
+    return embedding_links(_read(spark, folder, "embeddings"))
