@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.llm.embedding_dedup import embedding_links
 from barlake.llm.exact_dedup import exact_duplicates
 from barlake.llm.jaccard_join import jaccard_groups
+from barlake.llm.language_model import backoff_scores
 from barlake.llm.mixing import mix_sources
 from barlake.llm.packing import pack_sequences
 from barlake.llm.token_files import read_token_table, write_token_table
@@ -72,3 +73,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings of one label with a cosine of at least 0.93."""
     return embedding_links(_read(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a backoff model of the whole corpus."""
+    return backoff_scores(_read(spark, folder, "documents"))

@@ -10,7 +10,14 @@ from barlake.sources.lake import work_root
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    The stored copy cuts the lineage and survives the loss of executors."""
+    The stored copy cuts the lineage and survives the loss of executors. The shuffle files behind it
+    are no longer needed, so Spark is asked to remove them at once."""
     path = work_root(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
