@@ -13,6 +13,8 @@ from barlake.llm.jaccard_join import jaccard_groups
 from barlake.llm.language_model import backoff_scores
 from barlake.llm.mixing import mix_sources
 from barlake.llm.packing import pack_sequences
+from barlake.llm.passages import repeated_passages
+from barlake.llm.privacy import personal_data, span_listing
 from barlake.llm.token_files import read_token_table, write_token_table
 from barlake.llm.toxicity import toxicity_scorer
 from barlake.sources.lake import work_root
@@ -78,3 +80,13 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a backoff model of the whole corpus."""
     return backoff_scores(_read(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by kind, with the words that reveal it."""
+    return span_listing(personal_data(_read(spark, folder, "documents")))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that repeat one in a document with a smaller id."""
+    return repeated_passages(_read(spark, folder, "documents"))
