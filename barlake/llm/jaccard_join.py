@@ -77,6 +77,25 @@ class Region:
         values, self.items = np.unique(np.concatenate(sets), return_inverse=True)
         self.mark = np.zeros(len(values), bool)
         self.root = np.arange(len(sets))
+        # Two linked sets share one of their rarest items, so many: the other items add no partner.
+        often = np.bincount(self.items)
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.lexsort((self.items, often[self.items], owner))
+        place = np.arange(len(order)) - np.repeat(self.ends - self.sizes, self.sizes)
+        rare = order[place < np.repeat(self.sizes - -(-self.sizes * percent // 100) + 1, self.sizes)]
+        self.rare_ends = np.cumsum(np.bincount(owner[rare], minlength=len(sets)))
+        self.rare = self.items[rare]
+        by_item = np.argsort(self.rare, kind="stable")
+        self.holders = owner[rare][by_item]
+        self.holder_ends = np.cumsum(np.bincount(self.rare, minlength=len(values)))
+
+    def _partners(self, one: int) -> np.ndarray:
+        """Sets that share a rare item with one set, itself included."""
+        items = self.rare[self.rare_ends[one - 1] if one else 0 : self.rare_ends[one]]
+        ends = self.holder_ends[items]
+        begins = np.where(items > 0, self.holder_ends[items - 1], 0)
+        sizes = ends - begins
+        return np.unique(self.holders[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())])
 
     def _compare(self, one: int, others: np.ndarray) -> np.ndarray:
         """Distances from one set to others; links those within the limit."""
@@ -109,13 +128,17 @@ class Region:
                     waiting += [members[cell] for cell in near if cell.sum() > 1]
                     continue
             # Too small or too dense to split: compare what the pivots leave open.
-            for i in range(len(members) - 1):
-                open_ = self.root[members[i + 1 :]] != self.root[members[i]]
-                a, b = self.sizes[members[i]], self.sizes[members[i + 1 :]]
+            place = np.full(len(self.root), -1)
+            place[members] = np.arange(len(members))
+            for i, one in enumerate(members):
+                at = place[self._partners(one)]
+                at = at[at > i]
+                a, b = self.sizes[one], self.sizes[members[at]]
+                open_ = self.root[members[at]] != self.root[one]
                 open_ &= 100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)
-                open_ &= (np.abs(far[:, i + 1 :] - far[:, i : i + 1]) <= self.limit).all(0)
+                open_ &= (np.abs(far[:, at] - far[:, i : i + 1]) <= self.limit).all(0)
                 if open_.any():
-                    self._compare(members[i], members[i + 1 :][open_])
+                    self._compare(one, members[at[open_]])
 
 
 def jaccard_groups(
