@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A run date argument: four-digit year, then month and day of one or two digits, dash separated,
 # with nothing before or after.
-RUN_DATE_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+RUN_DATE_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 _RUN_DATE_RE = re.compile(r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\Z")
 
 

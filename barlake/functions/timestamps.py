@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A bar minute as written by the extractor: yyyy-MM-dd HH:mm:ss, every field zero-padded.
 # Seconds stop at 59 so that a leap-second text never rolls into the next minute.
-BAR_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+BAR_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_bar_timestamp(raw: Column | str) -> Column:

@@ -8,6 +8,8 @@ import math
 import pytest
 from pyspark.sql import Row
 
+from barlake.functions.dates import run_date_parts
+from barlake.functions.timestamps import parse_bar_timestamp
 from barlake import entrypoints as q
 from barlake.functions.measures import gold_measures
 from barlake.operators.dedup import silver_from_bronze
@@ -104,3 +106,9 @@ def test_half_up_rounding_and_nan(spark):
     assert math.isnan(got["c"].avg_daily_price) and math.isnan(got["c"].max_daily_price)
     assert got["c"].min_daily_price == 1.0
     assert got["d"].avg_daily_price is None and got["d"].total_daily_volume is None
+
+
+def test_text_ending_in_a_line_break_is_no_time_and_no_date(spark):
+    rows = spark.createDataFrame([("2025-09-03 10:00:00\n", "2025-09-03\n")], "t string, d string")
+    row = rows.select(parse_bar_timestamp("t").alias("t"), run_date_parts("d")["valid"].alias("valid")).first()
+    assert row.t is None and row.valid is False
