@@ -6,7 +6,9 @@ cells are joined in turn until they are small. By the triangle inequality no lin
 
 Pivots cannot tell unrelated documents apart, as those are all at distance 1 from each other. The
 first split therefore uses what every link must share: sets that differ in at most ``d`` shingles,
-dealt by hash into more than ``d`` parts, agree on a whole part. Documents that share a part,
+dealt by hash into more than ``d`` parts, agree on a whole part. With ``k`` more parts they agree on
+``k`` more, so each document can leave out the ``k`` parts that most others hold: these come from
+widespread passages and would tie unrelated documents together. Documents that share a part left in,
 directly or through others, form the regions; a document with no such partner has no link.
 """
 
@@ -16,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
@@ -44,18 +46,19 @@ def size_rings(largest: int) -> np.ndarray:
     return np.array(bounds, np.int64)
 
 
-def shared_parts(items: np.ndarray, percent: int, rings: np.ndarray) -> np.ndarray:
-    """Keys of one sorted set such that any two sets with the given similarity share at least one.
+def shared_parts(items: np.ndarray, percent: int, rings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one sorted set, and with each key how many of its class the set can spare.
 
-    A set is keyed for its own size class and, where it may link with a smaller set of the class
-    below, for that one too."""
-    keys = []
+    Any two sets with the given similarity share more keys of one class than either can spare. A set
+    is keyed for its own size class and, where it may link with a smaller set of the class below, for
+    that one too. The second result is twice the number to spare, plus one for the class below."""
+    keys, spares = [], []
     own = int(np.searchsorted(rings, len(items), "right")) - 1
     for ring in (own, own - 1):
         if ring < 0 or (ring < own and 100 * (rings[own] - 1) < percent * len(items)):
             break
         differ = int((rings[ring + 1] - 1) * (100 - percent) // percent)
-        spare = differ // 32
+        spare = -(-differ // 4)
         parts = differ + 1 + spare
         part = (items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
@@ -64,7 +67,9 @@ def shared_parts(items: np.ndarray, percent: int, rings: np.ndarray) -> np.ndarr
         if parts - len(begins) > spare:
             # All parts that agree might be empty ones. Then the smallest shingles must overlap.
             keys.append(mix(items[: differ + 1] + np.uint64((ring << 1) + 1)))
-    return np.concatenate(keys)
+        left = max(spare - (parts - len(begins)), 0)
+        spares.append(np.full(sum(map(len, keys)) - sum(map(len, spares)), 2 * left + (ring < own)))
+    return np.concatenate(keys), np.concatenate(spares)
 
 
 class Region:
@@ -75,11 +80,12 @@ class Region:
         self.sizes = np.array([len(s) for s in sets], np.int64)
         self.ends = np.cumsum(self.sizes)
         values, self.items = np.unique(np.concatenate(sets), return_inverse=True)
+        self.items = self.items.astype(np.int32)
         self.mark = np.zeros(len(values), bool)
         self.root = np.arange(len(sets))
         # Two linked sets share one of their rarest items, so many: the other items add no partner.
         often = np.bincount(self.items)
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
         order = np.lexsort((self.items, often[self.items], owner))
         place = np.arange(len(order)) - np.repeat(self.ends - self.sizes, self.sizes)
         rare = order[place < np.repeat(self.sizes - -(-self.sizes * percent // 100) + 1, self.sizes)]
@@ -145,7 +151,7 @@ def jaccard_groups(
     docs: DataFrame,
     shingle: int = 3,
     percent: int = 90,
-    region_bytes: int = 32 << 20,
+    region_bytes: int = 16 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -171,27 +177,30 @@ def jaccard_groups(
             named = np.flatnonzero((sizes > 0) & ids.is_valid().to_numpy(zero_copy_only=False))
             if not len(named):
                 continue
+            # Of equal sets in the batch, the smallest id holds the parts and the others link to it.
             values = ids.fill_null(0).to_numpy()
-            parts = [shared_parts(sets[i], percent, rings) for i in named]
-            owner = np.repeat(values[named], [len(p) for p in parts])
-            keys = np.concatenate(parts)
-            order = np.lexsort((owner, keys))
-            keys, owner = keys[order], owner[order]
-            first = np.append(True, keys[1:] != keys[:-1])
-            yield _rows(_PART, owner[first], keys[first])
-            # Within the batch, link to the smallest id at once: a popular part leaves one row per batch.
-            lowest = owner[np.flatnonzero(first)[np.cumsum(first) - 1]]
-            pairs = np.unique(np.stack([owner, lowest])[:, owner != lowest], axis=1)
-            yield _rows(_LINK, pairs[0], pairs[1])
+            named = named[np.lexsort((values[named], whole[named]))]
+            first = np.append(True, whole[named[1:]] != whole[named[:-1]])
+            lowest = named[first][np.cumsum(first) - 1]
+            yield _rows(_LINK, values[named[~first]], values[lowest[~first]])
+            named = named[first]
+            keys, spares = zip(*[shared_parts(sets[i], percent, rings) for i in named])
+            owner = np.repeat(values[named], [len(k) for k in keys])
+            yield _rows(_PART, owner, np.concatenate(keys), np.concatenate(spares))
 
     found = staged(rows.mapInArrow(sketch, schema), "jaccard-parts")
     documents = found.where(F.col("kind") == _DOCUMENT).select(
         F.col("a").alias("doc_id"), F.col("b").alias("whole"), F.col("n").alias("n_shingles")
     )
-    parts = found.where(F.col("kind") == _PART).select("a", F.col("b").alias("key"))
-    lowest = parts.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
+    parts = found.where(F.col("kind") == _PART).select("a", F.col("b").alias("key"), "n")
+    holders = parts.groupBy("key").agg(F.count("*").alias("holders"), F.min("a").alias("low"), F.max("a").alias("high"))
+    # One order of all parts, so that two linked sets never leave out all they share.
+    rank = F.row_number().over(Window.partitionBy("a", F.col("n") % 2).orderBy(F.desc("holders"), "key"))
+    shared = parts.join(holders.where("low < high"), "key").select("a", "key", "n", rank.alias("rank"))
+    shared = staged(shared.where("rank > n div 2").select("a", "key"), "jaccard-shared")
+    lowest = shared.groupBy("key").agg(F.min("a").alias("low"))
     loose = found.where(F.col("kind") == _LINK).select("a", "b").unionByName(
-        parts.join(lowest, "key").where("a != low").select("a", F.col("low").alias("b")).distinct()
+        shared.join(lowest, "key").where("a != low").select("a", F.col("low").alias("b")).distinct()
     )
     # Equal sets need no comparison: the smallest id stands for them.
     same = documents.where("n_shingles > 0 and doc_id is not null").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first_id"))
