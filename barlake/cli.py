@@ -2,6 +2,7 @@
 
     python -m barlake silver --date 2025-10-21 --bronze s3a://lake/bronze --silver s3a://lake/silver
     python -m barlake gold --date 2025-10-21 --silver s3a://lake/silver --gold s3a://lake/gold
+    python -m barlake run --date 2025-10-21 --bronze ... --silver ... --gold ...
     python -m barlake rerun --dates 2025-10-20,2025-10-21 --bronze ... --silver ... --gold ...
 
 On a cluster the same module runs under ``spark-submit --py-files barlake.zip barlake/cli.py``.
@@ -32,6 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--date", required=True)
     gold.add_argument("--silver", required=True)
     gold.add_argument("--gold", required=True)
+    run = sub.add_parser("run", help="rebuild silver, then gold, for one day; stops at a failure")
+    for name in ("--date", "--bronze", "--silver", "--gold"):
+        run.add_argument(name, required=True)
     rerun = sub.add_parser("rerun", help="rebuild silver and gold for several days at once")
     rerun.add_argument("--dates", required=True, help="comma-separated run dates")
     rerun.add_argument("--bronze", required=True)
@@ -60,6 +64,8 @@ def main(argv: list[str] | None = None) -> int:
             jobs.silver_day_job(spark, args.bronze, args.silver, args.date)
         elif args.command == "gold":
             jobs.gold_day_job(spark, args.silver, args.gold, args.date)
+        elif args.command == "run":
+            return 0 if jobs.daily_run(spark, args.date, None, args.bronze, args.silver, args.gold).ok else 1
         else:
             jobs.rerun_days(spark, args.bronze, args.silver, args.gold, parts)
     except Exception:

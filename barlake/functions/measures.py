@@ -1,9 +1,9 @@
 """Gold price and volume measures with exact, half-up rounding.
 
-Prices are reported with four decimals and volumes with two. Each value is summed as an integer
-count of a unit four digits finer than the reported one (1e-8 for prices, 1e-6 for volumes), so
-sums of values quoted to that precision are exact, and the mean can be rounded half up (away
-from zero) without the double rounding a floating-point mean would suffer. NaN counts above every
+Prices are reported with four decimals and volumes with two. Values below 1e15 are summed as decimals
+with 14 places, so sums are exact and the mean can be rounded half up (away from zero) without the
+double rounding a floating-point mean would suffer. Larger values have no such places as doubles and
+are summed as doubles beside them. NaN counts above every
 number: one NaN makes the mean, the maximum and the sum NaN. An aggregate over no values is null.
 
 The measures are split into a partial step and a finishing step so that weekly, monthly and
@@ -19,26 +19,21 @@ from pyspark.sql import functions as F
 
 PRICE_SCALE = 4
 VOLUME_SCALE = 2
-# Extra decimal digits carried by the integer units beyond the reported scale.
-GUARD_DIGITS = 4
-
-# Partial columns kept per group: unit sum, count of finite values, NaN / infinity flags.
-_PARTS = ("units", "n", "nan", "pinf", "ninf")
+# Doubles from here on are summed as doubles.
+LARGE = 1e15
+EXACT = "decimal(38,14)"
 
 
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _units(x: Column, scale: int) -> Column:
-    return F.when(_finite(x), F.round(x * (10**scale)).cast("decimal(38,0)"))
-
-
-def _value_parts(x: Column, scale: int, prefix: str) -> list[Column]:
-    units = _units(x, scale + GUARD_DIGITS)
+def _value_parts(x: Column, prefix: str) -> list[Column]:
+    finite = _finite(x)
     return [
-        F.sum(units).alias(f"{prefix}_units"),
-        F.count(units).alias(f"{prefix}_n"),
+        F.sum(F.when(finite & (F.abs(x) < LARGE), x.cast(EXACT))).cast(EXACT).alias(f"{prefix}_sum"),
+        F.sum(F.when(finite & (F.abs(x) >= LARGE), x)).alias(f"{prefix}_large"),
+        F.count(F.when(finite, 1)).alias(f"{prefix}_n"),
         F.max(F.isnan(x)).alias(f"{prefix}_nan"),
         F.max(x == F.lit(float("inf"))).alias(f"{prefix}_pinf"),
         F.max(x == F.lit(float("-inf"))).alias(f"{prefix}_ninf"),
@@ -49,9 +44,9 @@ def partial_measures(price: str = "price", volume: str = "volume", timestamp: st
     """Aggregate columns computing the mergeable partials of the gold measures."""
     p, v = F.col(price), F.col(volume)
     return (
-        _value_parts(p, PRICE_SCALE, "_p")
+        _value_parts(p, "_p")
         + [F.max(p).alias("_p_max"), F.min(p).alias("_p_min")]
-        + _value_parts(v, VOLUME_SCALE, "_v")
+        + _value_parts(v, "_v")
         + [F.count(F.col(timestamp)).alias("_ticks")]
     )
 
@@ -61,7 +56,8 @@ def merge_partials() -> list[Column]:
     cols: list[Column] = []
     for prefix in ("_p", "_v"):
         cols += [
-            F.sum(f"{prefix}_units").cast("decimal(38,0)").alias(f"{prefix}_units"),
+            F.sum(f"{prefix}_sum").cast(EXACT).alias(f"{prefix}_sum"),
+            F.sum(f"{prefix}_large").alias(f"{prefix}_large"),
             F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
             F.max(f"{prefix}_nan").alias(f"{prefix}_nan"),
             F.max(f"{prefix}_pinf").alias(f"{prefix}_pinf"),
@@ -86,20 +82,24 @@ def _special(prefix: str, value: Column) -> Column:
     )
 
 
-def _round_units(prefix: str, divisor: str, scale: int) -> Column:
-    # s / divisor rounded half away from zero, in integers: floor((2|s| + d) / 2d) with the
-    # sign of s, then scaled to the reported precision.
-    magnitude = F.expr(f"(abs({prefix}_units) * 2 + {divisor}) div (nullif({divisor}, 0) * 2)")
-    rounded = magnitude * F.signum(F.col(f"{prefix}_units")).cast("long")
-    return _special(prefix, rounded / F.lit(float(10**scale)))
+def _rounded(prefix: str, magnitude: Column, count: Column, scale: int) -> Column:
+    total, large = F.col(f"{prefix}_sum"), F.col(f"{prefix}_large")
+    exact = F.when(total < 0, -magnitude).otherwise(magnitude).cast("double")
+    rough = F.round((large + F.coalesce(total.cast("double"), F.lit(0.0))) / count, scale)
+    return _special(prefix, F.when(large.isNull(), exact).otherwise(rough))
 
 
 def _half_up_mean(prefix: str, scale: int) -> Column:
-    return _round_units(prefix, f"({prefix}_n * {10**GUARD_DIGITS})", scale)
+    total, count = F.abs(F.col(f"{prefix}_sum")), F.expr(f"nullif({prefix}_n, 0)").cast("decimal(12,0)")
+    near = F.round(total / count, scale).cast(f"decimal(24,{scale + 1})")
+    # The quotient is itself rounded, which can lift a mean just below a half up to it.
+    half = F.lit(f"{5 * 10.0 ** -(scale + 1):.{scale + 1}f}").cast(f"decimal({scale + 1},{scale + 1})")
+    lifted = total < ((near - half) * count).cast(EXACT)
+    return _rounded(prefix, F.when(lifted, near - half - half).otherwise(near), count.cast("double"), scale)
 
 
 def _exact_sum(prefix: str, scale: int) -> Column:
-    return _round_units(prefix, f"{10**GUARD_DIGITS}", scale)
+    return _rounded(prefix, F.round(F.abs(F.col(f"{prefix}_sum")), scale), F.lit(1.0), scale)
 
 
 def finish_measures(

@@ -45,7 +45,11 @@ def ntz_as_instant(ts: Column) -> Column:
 
 def instant_as_ntz(ts: Column) -> Column:
     """The UTC wall clock of a TIMESTAMP as TIMESTAMP_NTZ; the inverse of :func:`ntz_as_instant`."""
-    micros = F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), ts)
+    return micros_as_ntz(F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), ts))
+
+
+def micros_as_ntz(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ so many microseconds after 1970-01-01 00:00:00; the inverse of :func:`ntz_micros`."""
     return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 

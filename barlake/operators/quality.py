@@ -292,7 +292,8 @@ def object_date_alignment(snapshot_files: DataFrame, bronze: DataFrame) -> DataF
     )
     return (
         snapshot_files.select("snapshot_id", *DAY_COLS, "logical_date")
-        .join(counted, "snapshot_id")
+        .join(counted, "snapshot_id", "left")
+        .fillna(0, ["records", "parsed", "on_path_day", "on_logical_date", "on_other_dates"])
         .withColumn("misfiled", F.col("on_path_day") * 2 < F.col("parsed"))
     )
 
@@ -415,15 +416,15 @@ def _object_sql() -> dict[str, str]:
 with b as (select snapshot_id, {bar_date} as bar_date from ({BRONZE_DAY_SCAN_SQL})),
 f as (select snapshot_id, year, month, day, logical_date, make_date(year::int, month::int, day::int) as path_date
       from snapshot_files)
-select snapshot_id, year, month, day, logical_date,
-       count(*)::bigint as records,
+select f.snapshot_id, year, month, day, logical_date,
+       count(b.snapshot_id)::bigint as records,
        count(bar_date)::bigint as parsed,
        count(*) filter (where bar_date = path_date)::bigint as on_path_day,
        count(*) filter (where bar_date = logical_date)::bigint as on_logical_date,
        count(*) filter (where bar_date <> path_date and bar_date <> logical_date)::bigint as on_other_dates,
        count(*) filter (where bar_date = path_date) * 2 < count(bar_date) as misfiled
-from b join f using (snapshot_id)
-group by snapshot_id, year, month, day, logical_date
+from f left join b using (snapshot_id)
+group by f.snapshot_id, year, month, day, logical_date
 """,
         "streaming_snapshot_monitor": f"""
 with counts as (select snapshot_id, count(*) as n from ({BRONZE_DAY_SCAN_SQL}) group by snapshot_id),

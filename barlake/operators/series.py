@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.timestamps import ntz_micros
+from barlake.functions.timestamps import micros_as_ntz, ntz_micros
 from barlake.operators.candles import DAY_ASSET, path_date, positive_prices, timed_bars
 from barlake.schemas import DAY_COLS
 
@@ -22,7 +22,7 @@ def on_path_day(silver: DataFrame) -> DataFrame:
     return timed_bars(silver).where(F.to_date("timestamp") == path_date())
 
 
-EMA_SCHEMA = "year string, month string, day string, asset string, timestamp timestamp_ntz, seq long, price double, ema double"
+EMA_SCHEMA = "year string, month string, day string, asset string, timestamp long, seq long, price double, ema double"
 
 
 def ema_close(silver: DataFrame, span: int = 20) -> DataFrame:
@@ -31,7 +31,8 @@ def ema_close(silver: DataFrame, span: int = 20) -> DataFrame:
     ``a = 2 / (span + 1)``, whatever the time between bars.
 
     The recurrence is sequential, so each day-and-asset group (bounded by the minutes of a day)
-    is evaluated in one vectorized pandas batch.
+    is evaluated in one vectorized pandas batch. Times enter it as microseconds, since pandas has no
+    place for years such as 9999.
     """
     alpha = 2.0 / (span + 1)
 
@@ -42,7 +43,9 @@ def ema_close(silver: DataFrame, span: int = 20) -> DataFrame:
         return pdf[["year", "month", "day", "asset", "timestamp", "seq", "price", "ema"]]
 
     rows = timed_bars(silver).where(F.col("price").isNotNull() & ~F.isnan("price"))
-    return rows.select(*DAY_ASSET, "timestamp", "price").groupBy(*DAY_ASSET).applyInPandas(smooth, EMA_SCHEMA)
+    rows = rows.select(*DAY_ASSET, ntz_micros(F.col("timestamp")).alias("timestamp"), "price")
+    smoothed = rows.groupBy(*DAY_ASSET).applyInPandas(smooth, EMA_SCHEMA)
+    return smoothed.withColumn("timestamp", micros_as_ntz(F.col("timestamp")))
 
 
 def forward_fill_minutes(silver: DataFrame) -> DataFrame:
@@ -165,7 +168,7 @@ def return_correlation(silver: DataFrame, min_overlap: int = 30, blocks: int = 4
     ever emitted per pair and minute, and the input is read once.
     """
     rets = minute_returns(silver).select(
-        *DAY_ASSET, F.col("timestamp").alias("minute"), "ret",
+        *DAY_ASSET, ntz_micros(F.col("timestamp")).alias("minute"), "ret",
         F.pmod(F.xxhash64("asset"), F.lit(blocks)).cast("int").alias("block"),
     )
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
@@ -187,14 +190,13 @@ def return_correlation(silver: DataFrame, min_overlap: int = 30, blocks: int = 4
         overlap = present.T @ present
         corr = wide.corr(min_periods=1).to_numpy()
         blk = block_of.reindex(names).to_numpy()
-        out = []
-        for i in range(len(names)):
-            for j in range(i + 1, len(names)):
-                if sorted((blk[i], blk[j])) != [bi, bj] or overlap[i, j] < min_overlap:
-                    continue
-                c = corr[i, j]
-                out.append((y, m, d, names[i], names[j], int(overlap[i, j]), None if np.isnan(c) else float(c)))
-        return pd.DataFrame(out, columns=["year", "month", "day", "asset_a", "asset_b", "n", "corr"])
+        here = (np.minimum.outer(blk, blk) == bi) & (np.maximum.outer(blk, blk) == bj)
+        i, j = np.nonzero(np.triu(here & (overlap >= min_overlap), 1))
+        names = np.array(names, dtype=object)
+        return pd.DataFrame(
+            {"year": y, "month": m, "day": d, "asset_a": names[i], "asset_b": names[j],
+             "n": overlap[i, j].astype(np.int64), "corr": corr[i, j]}
+        )
 
     return tiles.groupBy(*DAY_COLS, "bi", "bj").applyInPandas(pairs, CORRELATION_SCHEMA)
 

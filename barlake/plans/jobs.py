@@ -112,14 +112,15 @@ def run_steps(run_date: str, steps: Sequence[tuple[str, Callable[[], None]]]) ->
 def daily_run(
     spark: SparkSession,
     run_date: str,
-    land: Callable[[], None],
+    land: Callable[[], None] | None,
     bronze_root: str,
     silver_root: str,
     gold_root: str,
 ) -> RunReport:
     """One scheduled run: land the day's bronze, then silver, then gold, stopping at a failure.
 
-    ``land`` writes the day's bronze objects; the date is checked before it runs.
+    ``land`` writes the day's bronze objects, or is None where they have landed already; the date is
+    checked before it runs.
     """
 
     def check() -> None:
@@ -129,7 +130,7 @@ def daily_run(
         run_date,
         [
             ("check_date", check),
-            ("land_bronze", land),
+            *([("land_bronze", land)] if land else []),
             ("silver", lambda: silver_day_job(spark, bronze_root, silver_root, run_date)),
             ("gold", lambda: gold_day_job(spark, silver_root, gold_root, run_date)),
         ],
@@ -172,7 +173,8 @@ def resumable_backfill(
     A day is recorded as complete only after both of its partitions are written, so a day
     interrupted half way is redone from scratch on restart; dynamic overwrite means the redo
     leaves no rows of the earlier attempt. ``max_days`` stops after that many newly completed
-    days (a planned pause). Returns the days completed by this call.
+    days (a planned pause). A day whose bronze has not arrived stays open for a later call. Returns the
+    days completed by this call.
     """
     done = completed_days(spark, state_root)
     finished: list[tuple[str, str, str]] = []
@@ -184,6 +186,12 @@ def resumable_backfill(
         run_date = "-".join(day)
         try:
             silver_day_job(spark, bronze_root, silver_root, run_date)
+        except Exception as exc:
+            if not is_missing_path(exc):
+                raise
+            log.warning("no bronze for %s yet", run_date)
+            continue
+        try:
             gold_day_job(spark, silver_root, gold_root, run_date)
         except Exception as exc:
             # A day whose objects hold no records has no silver, and so no gold, partition.

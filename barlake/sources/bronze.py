@@ -42,7 +42,11 @@ def _line_items(line: Column) -> Column:
     wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", JSON_OPTIONS)
     single = F.coalesce(F.size(wrapped) == 1, F.lit(False))
     elements = F.from_json(line, "array<string>", JSON_OPTIONS)
-    all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
+    # A string that looks like an object reads as the same text, but not as a struct.
+    structs = F.from_json(line, "array<struct<timestamp: string>>", JSON_OPTIONS)
+    all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False))) & F.coalesce(
+        F.forall(structs, lambda e: e.isNotNull()), F.lit(False)
+    )
     return (
         F.when(single & trimmed.startswith("{"), F.array(line))
         .when(single & trimmed.startswith("[") & all_objects, elements)
@@ -59,8 +63,6 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     keep = [c for c in df.columns if c != line_col]
     line = F.col(line_col)
     # Records are parsed inside the array, before the explode, so each is parsed once rather
-    # than once per extracted field.
-    # Records are parsed inside the array, before the explode, so each is parsed once rather
     # than once per extracted field. Text fields are parsed a second time as numbers and as
     # booleans: Spark's reader turns any JSON value into text, while a number or a boolean in
     # a text field is of the wrong type and must read as null.
@@ -96,7 +98,8 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         as_flag = F.col("_record.b").getField(name)
         # A JSON string such as "NaN" also reads as a number; its text is then one of the
         # non-numeric spellings, which a JSON number can never print as.
-        wrong = as_flag.isNotNull() | (as_number.isNotNull() & ~value.isin(*_NON_NUMERIC))
+        nested = value.rlike(r"^[{\[]") & F.col("_record.t").rlike(rf'(?<!\\)"{name}"\s*:\s*[{{\[]')
+        wrong = nested | as_flag.isNotNull() | (as_number.isNotNull() & ~value.isin(*_NON_NUMERIC))
         return F.when(~wrong, value).alias(name)
 
     return items.select(

@@ -108,6 +108,17 @@ def test_half_up_rounding_and_nan(spark):
     assert got["d"].avg_daily_price is None and got["d"].total_daily_volume is None
 
 
+def test_measures_of_very_large_and_very_fine_values(spark):
+    # Made-up prices and volumes for the test.
+    df = spark.createDataFrame(
+        [("a", 1e16, 1e17), ("b", 1e31, 1.0), ("b", 1e31, 2.5), ("c", 0.00004999999999, 1e15), ("d", 0.0001, 0.1),
+         ("d", 0.0, 0.2), ("e", 0.00014999999999, 1.0), ("e", 0.00015, 1.0), ("e", 0.00015, 1.0)],
+        "asset string, price double, volume double",
+    ).selectExpr("*", "timestamp'2026-01-01 00:00:00' as timestamp")
+    got = {r.asset: (r.avg_daily_price, r.total_daily_volume) for r in gold_measures(df, ["asset"]).collect()}
+    assert got == {"a": (1e16, 1e17), "b": (1e31, 3.5), "c": (0.0, 1e15), "d": (0.0001, 0.3), "e": (0.0001, 3.0)}
+
+
 def test_text_ending_in_a_line_break_is_no_time_and_no_date(spark):
     rows = spark.createDataFrame([("2025-09-03 10:00:00\n", "2025-09-03\n")], "t string, d string")
     row = rows.select(parse_bar_timestamp("t").alias("t"), run_date_parts("d")["valid"].alias("valid")).first()

@@ -15,6 +15,7 @@ from barlake import entrypoints as q
 from barlake.functions.dates import validate_run_date
 from barlake.operators import generator
 from barlake.plans import jobs
+from barlake.schemas import BRONZE_SCHEMA
 from barlake.sources import landing
 from barlake.sources.bronze import parse_json_lines
 from barlake.sources.lake import read_gold, read_silver, write_silver
@@ -289,6 +290,33 @@ def test_stream_restart_mid_way(spark, tiny, scratch_dir):
     brute.assert_same_table(gold, _gold_expected(tiny), GOLD_KEY, GOLD_COLS[4:])
 
 
+def test_text_fields_and_array_elements_of_the_wrong_type_are_null(spark):
+    # Made-up lines: nested values in text fields, and strings that look like records.
+    lines = ['{"timestamp": {"a": 1}, "asset_ticker": ["B"], "price_close": 2}', '["{\\"timestamp\\": \\"t\\"}"]',
+             '{"timestamp": "{x}", "asset_ticker": "[y]"}']
+    rows = parse_json_lines(spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")).collect()
+    got = {r.line_no: (r.timestamp, r.asset_ticker, r.price_close) for r in rows}
+    assert got == {0: (None, None, 2.0), 1: (None, None, None), 2: ("{x}", "[y]", None)}
+
+
+def test_day_without_bronze_stays_open_until_it_lands(spark, scratch_dir):
+    roots = [f"{scratch_dir}/{name}" for name in ("bronze", "silver", "gold", "state")]
+    days = [("2025", "09", "01"), ("2025", "09", "02")]
+    for landed in days:
+        # A made-up record.
+        record = [(*landed, "one.json", "-".join(landed) + " 00:00:00", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1)]
+        names = ["year", "month", "day", "object", *BRONZE_SCHEMA.fieldNames()]
+        landing.land_records(spark.createDataFrame(record, names), roots[0])
+        assert jobs.resumable_backfill(spark, days, *roots) == [landed]
+    assert read_gold(spark, roots[2]).count() == 2
+
+
+def test_daily_run_stops_at_a_failing_step(spark, scratch_dir):
+    roots = [f"{scratch_dir}/{name}" for name in ("bronze", "silver", "gold")]
+    report = jobs.daily_run(spark, "2025-09-01", None, *roots)
+    assert report.completed == ["check_date"] and report.failed_step == "silver"
+
+
 def test_command_line_rejects_bad_dates_before_spark():
     from barlake.cli import main
 

@@ -8,6 +8,7 @@ import math
 import pytest
 
 from barlake import entrypoints as q
+from barlake.operators import series
 from tests import brute
 from tests.brute import assert_same_table, group, is_num, silver_cached
 
@@ -110,6 +111,19 @@ def _on_day(folder):
     return [r for r in _timed(folder) if r["timestamp"].date() == dt.date(int(r["year"]), int(r["month"]), int(r["day"]))]
 
 
+def test_bars_dated_9999_are_smoothed_and_correlated(spark):
+    # Made-up bars: the price doubles and halves in turn.
+    bars = spark.range(40).selectExpr(
+        "'2025' as year", "'09' as month", "'01' as day", "explode(array('A', 'B', 'C')) as asset",
+        "timestampadd(MINUTE, id, timestamp_ntz'9999-12-31 00:00:00') as timestamp",
+        "double(1 + id % 2) as price",
+    )
+    last = series.ema_close(bars).orderBy("timestamp").collect()[-1]
+    assert (last.timestamp.year, last.timestamp.minute, last.seq) == (9999, 39, 40)
+    found = [sorted(tuple(r)[3:6] for r in series.return_correlation(bars, blocks=b).collect()) for b in (1, 3)]
+    assert found[0] == found[1] == [("A", "B", 39), ("A", "C", 39), ("B", "C", 39)]
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_minute_coverage_gaps(spark, request, which):
     folder = request.getfixturevalue(which)
