@@ -497,6 +497,12 @@ def day_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return read_gold(spark, gold)
 
 
+def _of_late_days(files: DataFrame, cutoff: str) -> DataFrame:
+    """All objects of the path days that received an object after ``cutoff``."""
+    late = files.join(_landed_by(files, cutoff).select("snapshot_id"), "snapshot_id", "left_anti")
+    return files.join(late.select(*DAY_COLS).distinct(), DAY_COLS, "left_semi")
+
+
 def late_days(t: Tables, cutoff: str) -> DataFrame:
     """Path days that received objects after ``cutoff``, with their late objects, latest known
     landing time and bronze records across all objects of the day."""
@@ -522,8 +528,7 @@ def late_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the late days' fresh gold into a mart built from early objects, twice; returns
-    the mart."""
+    """Merge the late days' fresh gold into a mart built from early objects; returns the mart."""
     t = Tables(spark, folder)
     root = work_root(spark, "lake")
     early = _landed_by(t.snapshot_files, LATE_CUTOFF)
@@ -531,9 +536,8 @@ def gold_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
         silver_from_bronze(bronze_src.bronze_scan(t.bar_records, early, t.snapshot_text))
     )
     write_gold(early_t_gold, f"{root}/gold")
-    days = late_days(t, LATE_CUTOFF).select(*DAY_COLS)
-    batch = gold_of(t).join(days, DAY_COLS, "left_semi")
-    jobs.merge_gold_days(batch, f"{root}/gold")
+    files = _of_late_days(t.snapshot_files, LATE_CUTOFF)
+    batch = jobs.gold_from_silver(silver_from_bronze(bronze_src.bronze_scan(t.bar_records, files, t.snapshot_text)))
     jobs.merge_gold_days(batch, f"{root}/gold")
     return read_gold(spark, f"{root}/gold")
 
@@ -554,11 +558,15 @@ def gold_silver_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_day_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes to silver when the objects landed after the cutoff are added."""
+    """Changes to silver when the objects landed after the cutoff are added. Other days cannot
+    change, so only the days of such objects are read."""
     t = Tables(spark, folder)
-    early = _landed_by(t.snapshot_files, LATE_CUTOFF)
-    before = silver_from_bronze(bronze_src.bronze_scan(t.bar_records, early, t.snapshot_text))
-    return jobs.silver_diff(before, silver_of(t))
+    files = _of_late_days(t.snapshot_files, LATE_CUTOFF)
+    before, after = (
+        silver_from_bronze(bronze_src.bronze_scan(t.bar_records, some, t.snapshot_text))
+        for some in (_landed_by(files, LATE_CUTOFF), files)
+    )
+    return jobs.silver_diff(before, after)
 
 
 def ticker_slot_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,15 +25,17 @@ def object_manifest(snapshot_files: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def hourly_landing(objects: DataFrame, watermark: str = "2 days") -> DataFrame:
+def hourly_landing(objects: DataFrame) -> DataFrame:
     """Tumbling one-hour windows of ``landed_at``: objects, records, path days touched and
-    objects whose path day ended more than 48 hours before they landed."""
+    objects whose path day ended more than 48 hours before they landed.
+
+    Windows never close, since an object can be listed long after it landed; the state kept is one
+    small row per hour."""
     day_end = F.to_timestamp_ntz(F.date_add(path_date(), 1).cast("string"))
     late = F.col("landed_at") > day_end + F.expr("INTERVAL 48 HOURS")
     event = ntz_as_instant(F.col("landed_at"))
     return (
         objects.withColumn("_event", event)
-        .withWatermark("_event", watermark)
         .groupBy(F.window("_event", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("objects"),
