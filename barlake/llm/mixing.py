@@ -5,6 +5,10 @@ owns the share ``w`` of all slots is released at slot ``floor(j / w)`` and due b
 ``ceil((j + 1) / w)``. Earliest deadline first meets every deadline, so at any point of the mix a
 source is less than one block away from its share. The schedule repeats after ``period`` slots:
 only that bounded pattern is worked out ahead, everything per document is DataFrame work.
+
+Shares that follow from the sources' own volume may belong to any number of sources. There each
+document's slot follows from its place in its source alone: place and share give a slot between the
+block's release and deadline, so every source keeps to its share and no pattern is needed.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OTHERS = "(others)"
+NO_SOURCE = "(none)"
 
 
 def slot_counts(weights: Mapping[str, float], period: int) -> dict[str, int]:
@@ -54,7 +59,6 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
     temperature: float = 0.7,
-    max_sources: int = 1000,
     block_chars: int = 50_000,
     period: int = 4096,
     id_col: str = "doc_id",
@@ -63,15 +67,15 @@ def mix_sources(
 ) -> DataFrame:
     """Give every document its slot in the mix; nothing is dropped or repeated.
 
-    ``weights`` maps source names to positive shares. Without it, the ``max_sources`` largest
-    sources weigh in by text volume to the power of ``temperature``. All other sources, and null,
-    are scheduled together as one source. Once a source has run out, its slots stay empty and the
-    rest keep their proportions. Returns one row per document: ``row`` (the input row as a
+    Without ``weights``, every source weighs in by its text volume to the power of ``temperature``;
+    rows without a source are one source, ``(none)``. ``weights`` maps source names to positive
+    shares instead; all sources it does not name, and null, are then scheduled together as one source
+    with the smallest of these shares. Once a source has run out, its part of the slots stays empty
+    and the rest keep their proportions. Returns one row per document: ``row`` (the input row as a
     struct), ``doc_id``, ``mix_source``, ``block``, ``release``, ``deadline``, ``slot`` and
     ``place`` (its order within the slot). Sort by ``slot, place`` to read the mix. Within a
     source the order is a fixed shuffle by id. Empty texts count as one character. An empty table
     gives an empty result."""
-    spark = docs.sparkSession
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         docs[id_col].alias("doc_id"),
@@ -79,15 +83,65 @@ def mix_sources(
         (F.coalesce(F.char_length(docs[text_col]), F.lit(0)) + 1).cast("long").alias("size"),
     )
     if weights is None:
-        largest = (
-            rows.where("source is not null")
-            .groupBy("source")
-            .agg(F.sum("size").alias("size"))
-            .orderBy(F.desc("size"), "source")
-            .limit(max_sources)
-            .collect()
+        return _by_volume(rows.withColumn("mix_source", F.coalesce("source", F.lit(NO_SOURCE))), temperature, block_chars)
+    return _by_pattern(rows, weights, block_chars, period)
+
+
+def _placed(rows: DataFrame, block_chars: int, spread: bool) -> DataFrame:
+    """Each document's ``place`` in the shuffled text of its source, the ``block`` there, and the source's ``volume``.
+
+    The place is where the document begins or, with ``spread``, a fixed random point within it, so
+    that sources of few documents do not all come first."""
+    # A running total per source in two steps: buckets of about sqrt(rows) rows, then their sums.
+    buckets = max(1, math.isqrt(rows.count()))
+    rows = rows.withColumn("shuffled", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
+    source = Window.partitionBy("mix_source")
+    before = source.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy("mix_source", "bucket")
+        .agg(F.sum("size").alias("bucket_size"))
+        .select(
+            "mix_source",
+            "bucket",
+            F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("bucket_start"),
+            F.sum("bucket_size").over(source).alias("volume"),
         )
-        weights = {r["source"]: r["size"] ** temperature for r in largest}
+    )
+    inside = (
+        Window.partitionBy("mix_source", "bucket")
+        .orderBy("shuffled", "doc_id", "size")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = F.pmod(F.xxhash64("shuffled"), F.col("size")) if spread else F.lit(0)
+    return (
+        rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        .join(starts, ["mix_source", "bucket"])
+        .withColumn("place", F.col("before") + F.col("bucket_start") + within)
+        .withColumn("block", F.floor(F.col("place") / F.lit(block_chars)))
+    )
+
+
+def _by_volume(rows: DataFrame, temperature: float, block_chars: int) -> DataFrame:
+    """Slots by each source's share, its volume to the power of ``temperature`` over the sum of all."""
+    weight = F.pow(F.col("volume").cast("double"), F.lit(temperature))
+    volumes = rows.groupBy("mix_source").agg(F.sum("size").alias("volume"))
+    total = volumes.agg(F.sum(weight)).first()[0] or 1.0
+    share = weight / F.lit(total)
+    return _placed(rows, block_chars, spread=True).select(
+        "row",
+        "doc_id",
+        "mix_source",
+        "block",
+        F.floor(F.col("block") / share).alias("release"),
+        F.ceil((F.col("block") + 1) / share).alias("deadline"),
+        F.floor(F.col("place") / F.lit(block_chars) / share).alias("slot"),
+        "place",
+    )
+
+
+def _by_pattern(rows: DataFrame, weights: Mapping[str, float], block_chars: int, period: int) -> DataFrame:
+    """Slots by the repeating pattern of the given shares."""
+    spark = rows.sparkSession
     names = spark.createDataFrame([(k,) for k in weights], "source string")
     weights = dict(weights)
     if not rows.join(F.broadcast(names), "source", "left_anti").isEmpty():
@@ -103,28 +157,9 @@ def mix_sources(
         .withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHERS)))
         .join(F.broadcast(slots), "mix_source")
     )
-    # A running total per source in two steps: buckets of about sqrt(rows) rows, then their sums.
-    buckets = max(1, math.isqrt(docs.count()))
-    rows = rows.withColumn("shuffled", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
-    before = Window.partitionBy("mix_source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy("mix_source", "bucket")
-        .agg(F.sum("size").alias("bucket_size"))
-        .select("mix_source", "bucket", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("bucket_start"))
-    )
-    inside = (
-        Window.partitionBy("mix_source", "bucket")
-        .orderBy("shuffled", "doc_id", "size")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = (
-        rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(starts, ["mix_source", "bucket"])
-        .withColumn("place", F.col("before") + F.col("bucket_start"))
-        .withColumn("block", F.floor(F.col("place") / F.lit(block_chars)))
-    )
     return (
-        placed.withColumn("in_period", F.col("block") % F.col("slots"))
+        _placed(rows, block_chars, spread=False)
+        .withColumn("in_period", F.col("block") % F.col("slots"))
         .join(F.broadcast(pattern), ["mix_source", "in_period"])
         .select(
             "row",
