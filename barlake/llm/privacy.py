@@ -85,8 +85,8 @@ def personal_data(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, arrays of spans by kind, and ``term``, spans of revealing words.
 
-    A word reveals an entity when it stands by it (in the same line) in at least ``min_contexts``
-    distinct surroundings and its mutual information with the entity is at least ``disclosure`` of
+    A word reveals an entity that stands in at least ``min_contexts`` places when it stands by it (in
+    the same line) in as many distinct surroundings and its mutual information with the entity is at least ``disclosure`` of
     the entity's own. A null text is empty and has no spans. Rows equal in id and text have equal
     spans. An empty table gives an empty result."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -130,12 +130,11 @@ def _surroundings(lines: DataFrame, line: Column, *keep: str) -> DataFrame:
 
 
 def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
-    entities = found.select(
-        "doc_id", "text_key", F.explode(F.array_distinct(F.concat(*[F.transform(k, lambda s: s["value"]) for k in PATTERNS]))).alias("entity")
-    )
-    # An entity in fewer distinct texts than that cannot stand in enough surroundings.
-    repeated = entities.groupBy("entity").agg(F.approx_count_distinct("text_key").alias("n")).where(F.col("n") * 1.2 >= min_contexts)
-    entities = staged(entities.join(repeated, "entity").select("entity", F.col("text_key").alias("_key")).distinct(), "repeated-entities")
+    places = found.select("text_key", F.explode(F.concat(*PATTERNS)).alias("span"))
+    places = places.select("text_key", F.col("span.value").alias("entity"), F.col("span.start").alias("start"))
+    # Copies of a text add no surroundings, but one long text can hold many.
+    repeated = places.groupBy("entity").agg(F.approx_count_distinct(F.struct("text_key", "start")).alias("n")).where(F.col("n") * 1.2 >= min_contexts)
+    entities = staged(places.join(repeated, "entity").select("entity", F.col("text_key").alias("_key")).distinct(), "repeated-entities")
     if entities.isEmpty():
         return entities.select(F.col("entity").alias("word"))
     lines = rows.select("text_key", F.explode(F.split("text", "\n")).alias("line"))
