@@ -1,4 +1,4 @@
-"""Find personal data, and the words that give it away.
+"""Find personal data and the words that give it away, and take both out of the texts.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. A word can reveal such
 an entity without matching any pattern, as a name next to the same address again and again does.
@@ -89,6 +89,47 @@ def personal_data(
     the same line) in as many distinct surroundings and its mutual information with the entity is at least ``disclosure`` of
     the entity's own. A null text is empty and has no spans. Rows equal in id and text have equal
     spans. An empty table gives an empty result."""
+    return _found_spans(docs, disclosure, min_contexts, id_col, text_col).drop("text_key")
+
+
+def without_personal_data(
+    docs: DataFrame,
+    disclosure: float = 0.8,
+    min_contexts: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` with a label such as ``[email]`` in place of each span that ``personal_data`` finds.
+
+    Revealing words become ``[term]``. Spans that overlap become one label, that of the first. All
+    other columns, and texts without spans, stay as they are."""
+    found = _found_spans(docs, disclosure, min_contexts, id_col, text_col)
+    listed = F.concat(*[_with_label(k) for k in (*PATTERNS, "term")])
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort(listed).alias("_spans"))
+    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
+    same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_key"])
+    text = F.when(F.col("_spans").isNull(), docs[text_col]).otherwise(_labelled(docs[text_col], F.col("_spans")))
+    return docs.join(found, same, "left").select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+
+
+def _with_label(kind: str) -> Column:
+    return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(f"[{kind}]").alias("label")))
+
+
+def _labelled(text: Column, found: Column) -> Column:
+    """The text with the label of each span, in order of their starts, in its place."""
+
+    def add(state: Column, span: Column) -> Column:
+        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
+        parts = F.when(span["start"] < state["at"], state["parts"]).otherwise(F.concat(state["parts"], F.array(gap, span["label"])))
+        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), parts.alias("parts"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(found, begin, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
+
+
+def _found_spans(docs: DataFrame, disclosure: float, min_contexts: int, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``personal_data`` with ``text_key``, a hash of the text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     found = rows.select(
@@ -106,7 +147,7 @@ def personal_data(
     )
     terms = _revealing_terms(rows, found, disclosure, min_contexts)
     if terms.isEmpty():
-        return found.withColumn("term", F.array().cast(_SPAN)).drop("text_key")
+        return found.withColumn("term", F.array().cast(_SPAN))
     words = rows.select("doc_id", "text_key", F.explode(spans(F.col("text"), _WORD)).alias("span"))
     marked = (
         words.join(terms, F.lower("span.value") == F.col("word"))
@@ -115,7 +156,7 @@ def personal_data(
     )
     same = found["doc_id"].eqNullSafe(marked["_id"]) & (found["text_key"] == marked["_key"])
     return found.join(marked, same, "left").select(
-        "doc_id", *PATTERNS, F.coalesce("term", F.array().cast(_SPAN)).alias("term")
+        "doc_id", "text_key", *PATTERNS, F.coalesce("term", F.array().cast(_SPAN)).alias("term")
     )
 
 
