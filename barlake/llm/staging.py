@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.sources.lake import work_root
 
@@ -21,3 +22,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     finally:
         conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """The rows of a table read from Parquet files, in the order in which they were written.
+
+    Spark reads large files first, so without this the order holds only within a file."""
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    # Part numbers of more than five digits make longer names.
+    return stored.orderBy(F.char_length(name), name, row)

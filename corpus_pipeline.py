@@ -15,7 +15,7 @@ from barlake.llm.exact_dedup import drop_duplicates
 from barlake.llm.jaccard_join import drop_near_duplicates
 from barlake.llm.mixing import in_mix_order
 from barlake.llm.packing import pack_sequences
-from barlake.llm.staging import staged
+from barlake.llm.staging import in_stored_order, staged
 from barlake.llm.toxicity import drop_toxic
 
 
@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 1,024 tokens; one row per piece, with its ids."""
-    return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack all documents, in the order of the mix, into sequences of at most 1,024 tokens; one row per piece, with its ids."""
+    return pack_sequences(in_stored_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
