@@ -17,6 +17,7 @@ from barlake.llm.passages import repeated_passages
 from barlake.llm.privacy import personal_data, span_listing
 from barlake.llm.token_files import read_token_table, write_token_table
 from barlake.llm.toxicity import toxicity_scorer
+from barlake.llm.word_bpe import decode_ids, encode_texts
 from barlake.sources.lake import work_root
 
 VOCABULARY = 50_257
@@ -90,3 +91,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that repeat one in a document with a smaller id."""
     return repeated_passages(_read(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a lower-case vocabulary and decoded again: token counts and digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_texts(_read(spark, folder, "documents").select("doc_id", "text"), path)
+    digests = encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode_ids(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
