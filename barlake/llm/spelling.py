@@ -42,7 +42,7 @@ def count_words(docs: DataFrame, min_length: int = 7, min_count: int = 2, text_c
             for text in batch.column(0).to_pylist():
                 if text:
                     counts.update(words(text.encode().lower().decode()))  # bytes lower-case A-Z only
-                if len(counts) > 500_000:
+                if len(counts) > 250_000:
                     yield rows()
                     counts.clear()
         yield rows()
@@ -162,7 +162,7 @@ def _search(words: dict[str, int], looking: dict[str, int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["a", "n_a", "b", "n_b"])
 
 
-def near_words(vocabulary: DataFrame, block: int = 100_000) -> DataFrame:
+def near_words(vocabulary: DataFrame, block: int = 40_000) -> DataFrame:
     """All pairs of words ``a`` and ``b`` that differ by one letter put in, left out or replaced, with their
     counts ``n_a`` and ``n_b``. Each pair comes in both orders.
 
