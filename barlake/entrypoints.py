@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from barlake.functions.timestamps import parse_bar_timestamp
-from barlake.operators import approx, candles, generator, outliers, quality, rollups, series
+from barlake.operators import approx, candles, drift, generator, outliers, quality, repair, rollups, series
 from barlake.operators.dedup import dedup_bars, silver_from_bronze
-from barlake.plans import jobs, requests
-from barlake.schemas import BRONZE_FIELDS, DAY_COLS
+from barlake.plans import jobs, lineage, requests
+from barlake.schemas import BRONZE_FIELDS, DAY_COLS, GOLD_SCHEMA
 from barlake.sources import bronze as bronze_src
-from barlake.sources import landing
-from barlake.sources.lake import read_gold, read_silver, work_root, write_gold, write_silver
+from barlake.sources import landing, recovery
+from barlake.sources.lake import overwrite_partitions, read_gold, read_silver, work_root, write_gold, write_silver
 from barlake.sources.tables import Tables
 from barlake.streaming import bronze_stream, monitor
 from barlake.streaming import dedup as stream_dedup
@@ -616,6 +616,59 @@ def generated_day_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return read_gold(spark, f"{root}/gold", tuple(run_date.split("-")))
 
 
+def requested_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off all run requests, each on the bronze landed by then; store how each ended and return the gold mart."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "requests")
+    bronze = bronze_of(t)
+    outcomes = requests.request_outcomes(t.run_requests, bronze, t.snapshot_files)
+    outcomes.write.parquet(f"{root}/outcomes")
+    outcomes = spark.read.schema(outcomes.schema).parquet(f"{root}/outcomes")
+    overwrite_partitions(requests.requested_gold(outcomes, bronze, t.snapshot_files), f"{root}/gold")
+    columns = [*GOLD_SCHEMA.fieldNames(), "request_id"]
+    schema = StructType([*GOLD_SCHEMA.fields, StructField("request_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/gold").select(*columns)
+
+
+# ---------------------------------------------------------------- provenance and repair
+
+
+def gold_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze objects that each gold row rests on, with the bars only they hold."""
+    return lineage.gold_lineage(bronze_of(Tables(spark, folder)))
+
+
+def late_object_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects that landed later than their kind of run allows, with the gold rows each would change."""
+    t = Tables(spark, folder)
+    return lineage.late_object_alerts(bronze_of(t), t.snapshot_files)
+
+
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON fields and types the text objects really hold per day, and the values the fixed schema loses."""
+    t = Tables(spark, folder)
+    return drift.feed_schema_drift(t.snapshot_text, t.snapshot_files)
+
+
+def damaged_snapshot_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the bars of indented and cut-off text objects and land them where the daily job reads."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "recovery")
+    records = recovery.recovered_records(t.snapshot_text, t.snapshot_files)
+    records.write.parquet(f"{root}/records")
+    records = spark.read.schema(records.schema).parquet(f"{root}/records")
+    recovery.land_recovered(records, t.snapshot_files, f"{root}/bronze")
+    return records
+
+
+def asset_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill gaps of an hour or more in stored silver from the objects that cover them best."""
+    t = Tables(spark, folder)
+    root = work_root(spark, "repair")
+    jobs.silver_backfill_job(bronze_of(t), f"{root}/silver")
+    return repair.repair_silver(spark, f"{root}/silver", bronze_of(t), t.snapshot_files, f"{root}/repairs")
+
+
 # ---------------------------------------------------------------- streams
 
 

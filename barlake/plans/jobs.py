@@ -58,6 +58,12 @@ def gold_backfill_job(spark: SparkSession, silver_root: str, gold_root: str) ->
     write_gold(gold_from_silver(read_silver(spark, silver_root)), gold_root)
 
 
+def lake_backfill(spark: SparkSession, bronze_root: str, silver_root: str, gold_root: str) -> None:
+    """Write silver, then gold, for every day folder of a bronze root, whatever its objects look like."""
+    silver_backfill_job(read_bronze(spark, bronze_root), silver_root)
+    gold_backfill_job(spark, silver_root, gold_root)
+
+
 def rerun_days(
     spark: SparkSession,
     bronze_root: str,

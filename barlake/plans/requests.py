@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import run_date_parts
+from barlake.operators.dedup import silver_from_bronze
+from barlake.plans.jobs import gold_from_silver
 from barlake.schemas import DAY_COLS
 
 
@@ -57,6 +59,48 @@ def run_request_precheck(run_requests: DataFrame, snapshot_files: DataFrame) ->
     )
 
 
+def request_outcomes(run_requests: DataFrame, bronze: DataFrame, snapshot_files: DataFrame) -> DataFrame:
+    """How every request ends if all are worked off by time of request, then id, on the bronze landed by then.
+
+    Columns: ``request_id``, ``requested_at``, ``target``, the path day, ``exit_status`` (0 or 1), ``reason``
+    of a failure (``invalid_date``, ``invalid_target``, ``no_bronze``, ``no_silver``) and ``silver_at``, when the
+    day's silver was last built before or by the request. Dates are checked before anything else.
+
+    What silver holds depends only on when it was last built: objects stay once landed. So no request
+    has to be run to know its outcome."""
+    checked = run_requests.withColumn("_p", run_date_parts("run_date_arg")).select(
+        "request_id", "requested_at", "target", *[F.col(f"_p.{c}").alias(c) for c in DAY_COLS],
+        F.when(~F.col("_p.valid"), "invalid_date").when(~F.col("target").isin("silver", "gold", "all"), "invalid_target").alias("reason"),
+    )
+    with_records = bronze.select("snapshot_id", F.lit(True).alias("_held")).distinct()
+    arrivals = snapshot_files.join(with_records, "snapshot_id", "left").groupBy(*DAY_COLS).agg(
+        F.min("landed_at").alias("_first"), F.min(F.when(F.col("_held"), F.col("landed_at"))).alias("_first_records")
+    )
+    runs = checked.where("reason is null").drop("reason").join(arrivals, DAY_COLS, "left")
+    wants_silver = F.col("target") != "gold"
+    built = F.when(wants_silver & (F.col("requested_at") >= F.col("_first_records")), F.col("requested_at"))
+    so_far = Window.partitionBy(*DAY_COLS).orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = runs.withColumn("silver_at", F.last(built, ignorenulls=True).over(so_far))
+    no_bronze = wants_silver & ~F.coalesce(F.col("requested_at") >= F.col("_first"), F.lit(False))
+    no_silver = (F.col("target") != "silver") & F.col("silver_at").isNull()
+    runs = runs.withColumn("reason", F.when(no_bronze, "no_bronze").when(no_silver, "no_silver"))
+    outcomes = runs.drop("_first", "_first_records").unionByName(checked.where("reason is not null"), allowMissingColumns=True)
+    return outcomes.select(
+        "request_id", "requested_at", "target", *DAY_COLS, F.col("reason").isNotNull().cast("int").alias("exit_status"), "reason", "silver_at"
+    )
+
+
+def requested_gold(outcomes: DataFrame, bronze: DataFrame, snapshot_files: DataFrame) -> DataFrame:
+    """The gold mart after the last request, with the ``request_id`` of each day's last successful gold step.
+
+    Each day's gold is computed once, from the objects that the silver which that step read was built from."""
+    steps = outcomes.where((F.col("exit_status") == 0) & (F.col("target") != "silver"))
+    last = steps.groupBy(*DAY_COLS).agg(F.max(F.struct("requested_at", "request_id", "silver_at")).alias("_last"))
+    read = snapshot_files.join(last, DAY_COLS).where(F.col("landed_at") <= F.col("_last.silver_at")).select("snapshot_id")
+    gold = gold_from_silver(silver_from_bronze(bronze.join(read, "snapshot_id", "left_semi")))
+    return gold.join(last.select(*DAY_COLS, "_last.request_id"), DAY_COLS).select(*gold.columns, "request_id")
+
+
 # DuckDB statements of the same results over the input tables, used to test the jobs above.
 RUN_DATE_CHECK_SQL = """
 with parsed as (

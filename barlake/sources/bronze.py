@@ -54,11 +54,18 @@ def _line_items(line: Column) -> Column:
     )
 
 
-def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
+def is_readable(line: Column) -> Column:
+    """Whether a line reads as records of its own, or is blank."""
+    items = _line_items(line)
+    return line.rlike(_BLANK) | (F.size(items) != 1) | items[0].isNotNull()
+
+
+def parse_json_lines(df: DataFrame, line_col: str = "line", text_col: str | None = None) -> DataFrame:
     """Explode each JSON line of ``df`` into bronze records.
 
     Keeps the other columns of ``df``, drops ``line_col``, and adds ``record_no`` (1-based within
-    the line) and the eight bronze fields.
+    the line) and the eight bronze fields. ``text_col`` names a further column for the record's own
+    JSON text, which is null for a line that is no record.
     """
     keep = [c for c in df.columns if c != line_col]
     line = F.col(line_col)
@@ -106,6 +113,7 @@ def parse_json_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         *[field(f) for f in BRONZE_FIELDS],
+        *([F.col("_record.t").alias(text_col)] if text_col else []),
     )
 
 

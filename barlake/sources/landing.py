@@ -1,9 +1,11 @@
 """Landing bronze objects as JSON and reading them back.
 
-Objects live under ``<bronze root>/year=YYYY/month=MM/day=DD/object=<object name>/``. Record
+Objects live under ``<bronze root>/year=YYYY/month=MM/day=DD/object=<object key>/``. Record
 objects are written as JSON Lines with the eight bronze field names, so a large object is read
 by many tasks; text objects keep their lines verbatim and in order. Landing an object again
-replaces only that object's folder; other objects of the day stay.
+replaces only that object's folder, also when it is now empty; other objects of the day stay.
+
+Plain ``.json`` files that another writer put directly into a day's folder are read as well.
 """
 
 from __future__ import annotations
@@ -28,17 +30,49 @@ __all__ = [
     "object_name",
     "overwrite_partitions",
     "read_bronze",
+    "object_columns",
     "read_json_typed",
     "with_snapshot_id",
     "write_bronze",
 ]
 
-_PATH_REGEX = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/object=([^/]+)/[^/]+$"
+# Day and object of a file: a folder ``object=<key>`` with its parts, or a plain file.
+_FILE_REGEX = r"^.*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/(?:object=([^/]+)/[^/]+|(?:.*/)?([^/]+))$"
+_PART_REGEX = r"(/object=[^/]+)/[^/]+$"
 
 
 def object_name(object_key: str = "object_key") -> F.Column:
-    """The last segment of an object key, used as the object's folder name."""
-    return F.element_at(F.split(F.col(object_key), "/"), -1)
+    """An object's name in bronze: its whole key, so that no two objects share a folder."""
+    return F.col(object_key)
+
+
+def _decoded(text: F.Column) -> F.Column:
+    """``text`` with its percent escapes resolved; a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def object_columns() -> list[F.Column]:
+    """The path day and object of each row of a bronze text scan, taken from the file's path.
+
+    An object is a folder ``object=<key>`` or a plain file, named by its file name. A file outside
+    the day folders raises an error rather than being filed under no day."""
+    path = F.col("_metadata.file_path")
+    found = F.regexp_replace(path, _FILE_REGEX, "$1/$2/$3/$4$5")
+    stray = F.raise_error(F.concat(F.lit("bronze file outside the day folders: "), path)).cast("string")
+    parts = F.split(F.when(found != path, found).otherwise(stray), "/")
+    # Names are escaped once as a partition value and once as a path.
+    return [parts[0].alias("year"), parts[1].alias("month"), parts[2].alias("day"), _decoded(_decoded(parts[3])).alias(OBJECT_COL)]
+
+
+def object_location() -> F.Column:
+    """Where the object of a scanned file lies: its folder, or the plain file."""
+    return F.regexp_replace(F.col("_metadata.file_path"), _PART_REGEX, "$1")
+
+
+def is_object_file() -> F.Column:
+    """Whether a scanned file is part of an object: in an object's folder, or a ``.json`` file."""
+    path = F.col("_metadata.file_path")
+    return path.contains("/object=") | path.endswith(".json")
 
 
 def land_records(records: DataFrame, bronze_root: str) -> None:
@@ -86,9 +120,13 @@ def land_text(lines: DataFrame, bronze_root: str) -> None:
 
 
 def read_bronze(
-    spark: SparkSession, bronze_root: str, days: Sequence[Sequence[str]] | None = None
+    spark: SparkSession,
+    bronze_root: str,
+    days: Sequence[Sequence[str]] | None = None,
+    locations: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read landed bronze, all of it or the given ``(year, month, day)`` folders only.
+    """Read landed bronze, all of it or the given ``(year, month, day)`` folders only, and of these all
+    objects or those at the given locations (see :func:`object_location`).
 
     Every object is parsed line by line with the permissive bronze rules, whatever its layout.
     Columns: ``year, month, day, object`` from the path, ``record_no`` and the eight fields.
@@ -97,12 +135,9 @@ def read_bronze(
     paths = [bronze_root] if days is None else [day_path(bronze_root, *d) for d in days]
     # Lines end at "\n" only, as they were written; a stray carriage return stays in its line.
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
-    path = F.col("_metadata.file_path")
-    lines = raw.select(
-        *[F.regexp_extract(path, _PATH_REGEX, i + 1).alias(c) for i, c in enumerate(_LAYOUT)],
-        F.col("value").alias("line"),
-    )
-    return parse_json_lines(lines)
+    if locations is not None:
+        raw = raw.where(object_location().isin(*locations))
+    return parse_json_lines(raw.where(is_object_file()).select(*object_columns(), F.col("value").alias("line")))
 
 
 def read_json_typed(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
@@ -123,12 +158,18 @@ def land_snapshot_objects(
     bronze_root: str,
 ) -> None:
     """Land every object of ``snapshot_files``: record objects from ``bar_records``, text
-    objects from their lines. Two writes, each replacing only the objects it holds."""
+    objects from their lines. Two writes, each replacing only the objects it holds. An object
+    without records or lines is written as one blank line, so that it replaces an earlier version."""
     files = snapshot_files.select("snapshot_id", *DAY_COLS, object_name().alias(OBJECT_COL), "layout")
     records = bar_records.join(files.where(F.col("layout") != "text").drop("layout"), "snapshot_id")
     land_records(records, bronze_root)
     text = snapshot_text.join(files.where(F.col("layout") == "text").drop("layout"), "snapshot_id")
-    land_text(text, bronze_root)
+    held = bar_records.select("snapshot_id", F.lit(False).alias("is_text")).unionByName(
+        snapshot_text.select("snapshot_id", F.lit(True).alias("is_text"))
+    )
+    empty = files.withColumn("is_text", F.col("layout") == "text").join(held.distinct(), ["snapshot_id", "is_text"], "left_anti")
+    blank = empty.select(*_LAYOUT, F.lit(1).alias("line_no"), F.lit("").alias("line"))
+    land_text(text.select(*_LAYOUT, "line_no", "line").unionByName(blank), bronze_root)
 
 
 def with_snapshot_id(landed: DataFrame, snapshot_files: DataFrame) -> DataFrame:
