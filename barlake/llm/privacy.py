@@ -10,6 +10,8 @@ copies of a text prove nothing. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +31,46 @@ _WORD = r"\p{L}[\p{L}\p{M}'-]{2,}+"
 _SPAN = "array<struct<start:int,stop:int,value:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals_before(numbers: Column, width: int = 256) -> Column:
+    """For each number of a non-empty array, the sum of all before it.
+
+    A growing array is copied for every element added to it, so sums are made for ``width`` numbers at
+    a time and then shifted by the sum of the earlier ones."""
+
+    def add(sums: Column, n: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + n)
+
+    def shifted(parts: Column) -> Column:
+        before = F.slice(F.aggregate(F.transform(parts, lambda s: F.element_at(s, -1)), F.array(F.lit(0)), add), 1, F.size(parts))
+        return F.flatten(F.zip_with(parts, before, lambda s, n: F.transform(F.slice(s, 1, F.size(s) - 1), lambda x: x + n)))
+
+    def in_parts(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_), F.lit(width))
+        return _bound(F.transform(starts, lambda i: F.aggregate(F.slice(all_, i, width), F.array(F.lit(0)), add)), shifted)
+
+    return _bound(numbers, in_parts)
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Every match of a pattern: its start and end in code points, and its text."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
+    pieces = F.filter(pieces, lambda p: p["value"].isNotNull())
+
+    def placed(found: Column) -> Column:
+        before = _totals_before(F.transform(found, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"])))
+        return F.zip_with(found, before, span)
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
-        stop = start + F.char_length(piece["value"])
-        found = F.struct(start.alias("start"), stop.alias("stop"), piece["value"].alias("value"))
-        return F.struct(stop.alias("at"), F.array_append(state["found"], found).alias("found"))
+    def span(piece: Column, before: Column) -> Column:
+        start = before + F.char_length(piece["gap"])
+        return F.struct(start.alias("start"), (start + F.char_length(piece["value"])).alias("stop"), piece["value"].alias("value"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    found = F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), begin, add)["found"]
-    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern), _bound(pieces, placed)).otherwise(F.array().cast(_SPAN))
 
 
 def luhn(digits: Column) -> Column:
@@ -145,7 +173,8 @@ def _found_spans(docs: DataFrame, disclosure: float, min_contexts: int, id_col:
         ),
         "personal-data",
     )
-    terms = _revealing_terms(rows, found, disclosure, min_contexts)
+    # Stored, so that Spark knows their size and can look words up without a shuffle where they are few.
+    terms = staged(_revealing_terms(rows, found, disclosure, min_contexts), "revealing-terms")
     if terms.isEmpty():
         return found.withColumn("term", F.array().cast(_SPAN))
     words = rows.select("doc_id", "text_key", F.explode(spans(F.col("text"), _WORD)).alias("span"))
@@ -174,7 +203,7 @@ def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float, min_c
     places = found.select("text_key", F.explode(F.concat(*PATTERNS)).alias("span"))
     places = places.select("text_key", F.col("span.value").alias("entity"), F.col("span.start").alias("start"))
     # Copies of a text add no surroundings, but one long text can hold many.
-    repeated = places.groupBy("entity").agg(F.approx_count_distinct(F.struct("text_key", "start")).alias("n")).where(F.col("n") * 1.2 >= min_contexts)
+    repeated = places.groupBy("entity").agg(F.count_distinct("text_key", "start").alias("n")).where(F.col("n") >= min_contexts)
     entities = staged(places.join(repeated, "entity").select("entity", F.col("text_key").alias("_key")).distinct(), "repeated-entities")
     if entities.isEmpty():
         return entities.select(F.col("entity").alias("word"))
