@@ -177,7 +177,10 @@ def _found_spans(docs: DataFrame, disclosure: float, min_contexts: int, id_col:
     terms = staged(_revealing_terms(rows, found, disclosure, min_contexts), "revealing-terms")
     if terms.isEmpty():
         return found.withColumn("term", F.array().cast(_SPAN))
-    words = rows.select("doc_id", "text_key", F.explode(spans(F.col("text"), _WORD)).alias("span"))
+    # Few texts hold a revealing word; only in these are the places of words worked out.
+    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
+    texts = staged(held.join(terms, "word").select("text_key").distinct(), "revealing-texts")
+    words = rows.join(texts, "text_key", "left_semi").select("doc_id", "text_key", F.explode(spans(F.col("text"), _WORD)).alias("span"))
     marked = (
         words.join(terms, F.lower("span.value") == F.col("word"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
@@ -214,13 +217,24 @@ def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float, min_c
     together = staged(together, "revealing-candidates")
     if together.isEmpty():
         return together.select("word")
-    known = together.select("word").distinct()
-    counts = _surroundings(lines, F.col("line")).join(known, "word").distinct().groupBy("word").agg(F.count("*").alias("alone"))
     total = rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0]
     weight = near.select("entity", "line").distinct().groupBy("entity").agg(F.count("*").alias("lines"))
     information = F.log2(F.lit(total) / F.col("lines"))
-    mutual = information + F.log2(F.least(F.col("both") / F.col("alone"), F.lit(1.0)))
-    return together.join(counts, "word").join(weight, "entity").where(mutual >= disclosure * information).select("word").distinct()
+    # A word tells enough if it has at most this many surroundings in all.
+    most = F.col("both") * F.pow(F.lit(2.0), (1 - disclosure) * information)
+    together = together.join(weight, "entity").groupBy("word").agg(F.max(most).alias("most"))
+    # Most candidates are common words. A part of the lines already shows too many surroundings of these,
+    # so that only the others need to be counted in all lines.
+    part = lines.where(F.pmod(F.xxhash64("line"), F.lit(16)) == 0)
+    common = _distinct_surroundings(part, together).where(F.col("alone") > F.col("most")).select("word")
+    together = staged(together.join(common, "word", "left_anti"), "revealing-words")
+    return _distinct_surroundings(lines, together).where(F.col("alone") <= F.col("most")).select("word")
+
+
+def _distinct_surroundings(lines: DataFrame, words: DataFrame) -> DataFrame:
+    """``words`` with ``alone``, the number of distinct surroundings that each has in ``lines``."""
+    found = _surroundings(lines, F.col("line")).join(words, "word").distinct()
+    return found.groupBy("word", "most").agg(F.count("*").alias("alone"))
 
 
 def span_listing(found: DataFrame) -> DataFrame:
