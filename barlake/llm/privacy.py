@@ -226,7 +226,8 @@ def _revealing_terms(rows: DataFrame, found: DataFrame, disclosure: float, min_c
     # Most candidates are common words. A part of the lines already shows too many surroundings of these,
     # so that only the others need to be counted in all lines.
     part = lines.where(F.pmod(F.xxhash64("line"), F.lit(16)) == 0)
-    common = _distinct_surroundings(part, together).where(F.col("alone") > F.col("most")).select("word")
+    shown = _surroundings(part, F.col("line")).distinct().groupBy("word").agg(F.count("*").alias("alone"))
+    common = shown.join(together, "word").where(F.col("alone") > F.col("most")).select("word")
     together = staged(together.join(common, "word", "left_anti"), "revealing-words")
     return _distinct_surroundings(lines, together).where(F.col("alone") <= F.col("most")).select("word")
 
