@@ -1,83 +1,45 @@
-"""A per-asset model of normal minute bars, used to flag fat-finger or corrupt prints.
+"""A model of normal minute bars, used to flag fat-finger or corrupt prints.
 
-The model is robust: for each asset it keeps the median and the median absolute deviation
-(MAD) of minute log returns and of log price levels over a history window. New bars are scored
-by how many scaled MADs they sit from those medians; a bar without a usable price is flagged
-outright. Fitting is two approximate-quantile aggregations per asset and scoring is one join
-against a table with one row per asset.
+A bar is judged against the asset's own bars around it: how far its price is from the closest few of them.
+Prices that drift, start anew each day or come from two interleaved walks have close neighbours; a
+corrupt print stands alone. How far apart neighbours normally are is learned per asset from earlier
+days. Windows hold a few bars each, and the model has one row per asset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.candles import DAY_ASSET, path_date, timed_bars
-from barlake.operators.series import previous_minute
 
-# Scale that makes the MAD of normally distributed values estimate their standard deviation.
-MAD_SCALE = 1.4826
 
-
-def _with_features(silver: DataFrame) -> DataFrame:
-    bars = timed_bars(silver)
-    usable = F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0)
-    bars = bars.withColumn("_usable_price", F.when(usable, F.col("price")))
-    prev = previous_minute("_usable_price")
-    return bars.select(
-        *DAY_ASSET,
-        "timestamp",
-        "price",
-        path_date().alias("_date"),
-        usable.alias("usable"),
-        F.when(usable, F.log("price")).alias("log_price"),
-        F.when(usable & prev.isNotNull(), F.log(F.col("price") / prev)).alias("ret"),
-    )
-
-
-def fit_bar_model(history: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per asset: medians and MADs of minute log returns and log price levels."""
-    med = history.groupBy("asset").agg(
-        F.percentile_approx("ret", 0.5, accuracy).alias("ret_median"),
-        F.percentile_approx("log_price", 0.5, accuracy).alias("level_median"),
-        F.count("ret").alias("ret_samples"),
-    )
-    dev = history.join(med, "asset").groupBy("asset").agg(
-        F.percentile_approx(F.abs(F.col("ret") - F.col("ret_median")), 0.5, accuracy).alias("ret_mad"),
-        F.percentile_approx(F.abs(F.col("log_price") - F.col("level_median")), 0.5, accuracy).alias("level_mad"),
-    )
-    return med.join(dev, "asset")
-
-
-def bar_outlier_scores(silver: DataFrame, cutoff: str = "2025-10-15", threshold: float = 8.0) -> DataFrame:
-    """Fit the model on path days before ``cutoff`` and score the bars from ``cutoff`` on.
-
-    ``ret_score`` and ``level_score`` are distances in scaled MADs (null when the asset has no
-    history or no spread); ``outlier`` is true for an unusable price or a score above
-    ``threshold``, with the reason."""
-    feats = _with_features(silver)
-    day0 = F.lit(cutoff).cast("date")
-    model = fit_bar_model(feats.where(F.col("_date") < day0))
-    scored = feats.where(F.col("_date") >= day0).join(model, "asset", "left")
-
-    def score(x: str, med: str, mad: str) -> F.Column:
-        spread = F.col(mad) * MAD_SCALE
-        return F.when(spread > 0, F.abs(F.col(x) - F.col(med)) / spread)
-
-    ret_score = score("ret", "ret_median", "ret_mad")
-    level_score = score("log_price", "level_median", "level_mad")
-    reason = (
-        F.when(~F.col("usable"), "unusable_price")
-        .when(ret_score > threshold, "return_jump")
-        .when(level_score > threshold, "price_level")
-    )
-    return scored.select(
-        *DAY_ASSET,
-        "timestamp",
-        "price",
-        "ret",
-        ret_score.alias("ret_score"),
-        level_score.alias("level_score"),
-        reason.isNotNull().alias("outlier"),
-        reason.alias("reason"),
+def neighbour_distance(silver: DataFrame, around: int = 15, close: int = 3) -> DataFrame:
+    """Timed bars with ``distance``: the log price difference to the ``close``-th closest of the ``around``
+    bars before and the ``around`` after it, of the same path day and asset.
+
+    It is null for an unusable price (null, NaN, zero or negative) and where there are fewer such bars."""
+    price = F.col("price")
+    usable = price.isNotNull() & ~F.isnan(price) & (price > 0)
+    bars = timed_bars(silver).select(*DAY_ASSET, "timestamp", "price", usable.alias("usable"), F.when(usable, F.log(price)).alias("_log"))
+    near = Window.partitionBy(*DAY_ASSET).orderBy("timestamp").rowsBetween(-around, around)
+    bars = bars.withColumn("_near", F.collect_list("_log").over(near))
+    apart = F.array_sort(F.transform("_near", lambda x: F.abs(x - F.col("_log"))))
+    # The bar itself comes first, at distance 0.
+    return bars.withColumn("distance", F.when(F.col("usable"), F.get(apart, F.lit(close)))).drop("_log", "_near")
+
+
+def bar_outlier_scores(silver: DataFrame, cutoff: str = "2025-10-15", threshold: float = 8.0, least: float = 0.05) -> DataFrame:
+    """Learn from path days before ``cutoff`` and score the bars from ``cutoff`` on.
+
+    ``score`` is a bar's distance from its neighbours over the asset's usual one (null without history or
+    neighbours). ``outlier`` marks an unusable price, and a price more than ``least`` (in logs, about a
+    share) and ``threshold`` times the usual distance away; without history ``least`` alone decides."""
+    bars = neighbour_distance(silver).withColumn("_new", path_date() >= F.lit(cutoff).cast("date"))
+    usual = bars.where(~F.col("_new")).groupBy("asset").agg(F.percentile_approx("distance", 0.5, 10000).alias("usual"))
+    score = F.when(F.col("usual") > 0, F.col("distance") / F.col("usual"))
+    far = (F.col("distance") > least) & F.coalesce(score > threshold, F.lit(True))
+    reason = F.when(~F.col("usable"), "unusable_price").when(far, "price_level")
+    return bars.where("_new").join(usual, "asset", "left").select(
+        *DAY_ASSET, "timestamp", "price", "distance", score.alias("score"), reason.isNotNull().alias("outlier"), reason.alias("reason")
     )

@@ -228,3 +228,29 @@ def test_outlier_model_flags_fat_finger_prints(spark):
     assert flagged[dt.datetime(2025, 10, 11, 12, 0)] in ("return_jump", "price_level")
     assert flagged[dt.datetime(2025, 10, 11, 13, 0)] == "unusable_price"
     assert len(flagged) <= 4  # the prints and the minutes right after them, nothing else
+
+
+def test_outlier_model_leaves_interleaved_walks_alone(spark):
+    import random
+
+    from barlake.operators.outliers import bar_outlier_scores
+
+    rnd = random.Random(9)
+    rows, corrupt = [], set()
+    # Made-up bars: two walks far apart take turns at random, start anew each day, and a few prints are corrupt.
+    for day in (10, 11):
+        for asset in ("AAA", "BBB", "CCC"):
+            walks = [rnd.uniform(1, 10), rnd.uniform(1000, 5000)]
+            for minute in range(600):
+                walks = [w * (1 + rnd.uniform(-0.003, 0.003)) for w in walks]
+                ts = dt.datetime(2025, 10, day) + dt.timedelta(minutes=minute)
+                price = walks[rnd.random() < 0.3]
+                if minute in (0, 300, 599):
+                    price *= 10_000_000
+                    corrupt.add((asset, ts))
+                rows.append((ts, asset, price, "2025", "10", str(day)))
+    silver = spark.createDataFrame(rows, "timestamp timestamp_ntz, asset string, price double, year string, month string, day string")
+    scored = bar_outlier_scores(silver, "2025-10-11").collect()
+    flagged = {(r.asset, r.timestamp) for r in scored if r.outlier}
+    assert {c for c in corrupt if c[1].day == 11} <= flagged and len(flagged) < 0.01 * len(scored) + 9
+    assert bar_outlier_scores(silver.limit(0)).count() == 0
