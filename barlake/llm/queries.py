@@ -46,7 +46,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 1,024 tokens, one row per piece."""
-    return pack_sequences(_read(spark, folder, "documents"), _tokenizer()).select(
+    # As many pieces as tokens: nothing but the length limits a sequence.
+    return pack_sequences(_read(spark, folder, "documents"), _tokenizer(), segments=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
