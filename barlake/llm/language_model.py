@@ -1,11 +1,10 @@
-"""Stupid-backoff language-model scores of whole texts, from bigram counts over the whole corpus.
+"""Stupid-backoff language-model scores of whole texts, from n-gram counts over the whole corpus.
 
 A word after another scores ``log(c(u w) / c(u))`` where the pair occurs often enough, and else
-``log(a * c(w) / n)``. Both need counts that no single machine holds. The corpus's bigrams are dealt
-out twice by hash: by their first word, where ``c(u w)`` and ``c(u)`` meet, and by their second,
-where ``c(u w)`` and ``c(w)`` meet. Each deal counts its part of the n-gram table, joins it to the
-documents' bigrams there, and returns sums by document. Very frequent words, at most a few thousand,
-are counted beforehand and spread over all partitions.
+``log(a * c(w) / n)``. The texts are stored as chunks of word numbers. Each chunk lists its distinct
+n-grams with their counts there; Spark partitions these lists by the n-gram's hash, sums them to one
+count table, and joins the table back to the lists. A frequent n-gram is thus one row per chunk,
+however often it occurs. The counts return to their chunks, where each document's scores are summed.
 """
 
 from __future__ import annotations
@@ -22,51 +21,70 @@ from barlake.llm.staging import staged
 from barlake.llm.words import mix, word_batches
 
 _START = np.uint64(0x5851F42D4C957F2D)
-_PART = "bucket long, keys binary, runs binary, others binary, docs binary, doc_ids array<long>"
-
-
-def _before(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The word before each word; a fixed value at the start of a text."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[starts[:-1][np.diff(starts) > 0]] = _START
-    return before
-
-
-def _frequent_words(rows: DataFrame, share: int, most: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Words in the corpus; sorted hashes of frequent ones, and their counts as first and as second of a pair."""
-
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, starts in word_batches(batches):
-            keys, counts = np.unique(np.append(words, _START), return_counts=True)
-            often = counts * share > len(words)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
-
-    top = rows.mapInArrow(candidates, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    hot = top.orderBy(F.desc("n"), "word").limit(most).toArrow()["word"].to_numpy().view(np.uint64)
-    hot = np.union1d(hot, [_START])
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, starts in word_batches(batches):
-            counts = []
-            for side in (_before(words, starts), words):
-                at = np.minimum(np.searchsorted(hot, side), len(hot) - 1)
-                counts.append(np.bincount(at[hot[at] == side], minlength=len(hot)))
-            n = pa.array([len(words)] + [0] * (len(hot) - 1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(hot))), *map(pa.array, counts), n], ["at", "first", "second", "n"])
-
-    found = rows.mapInArrow(count, "at long, first long, second long, n long").groupBy("at")
-    table = found.agg(*[F.sum(c).alias(c) for c in ("first", "second", "n")]).orderBy("at").toArrow()
-    totals = np.stack([table["first"].to_numpy(), table["second"].to_numpy()])
-    return int(table["n"].to_numpy().sum()), hot, totals
+_CHUNK = "chunk long, n_words long, start long, words binary, hashes binary, doc_ids array<long>"
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows of at most ``size`` words. Each text follows a start mark; a chunk that begins within a
+    text repeats the word before."""
+    from pyspark import TaskContext
+
+    chunk = TaskContext.get().partitionId() << 32
+    for batch, words, starts in word_batches(batches, 6 * size):
+        full = np.flatnonzero(np.diff(starts))
+        marked = np.insert(words, starts[:-1][full], _START)
+        doc = np.cumsum(marked == _START) - 1
+        ids = batch.column(1).take(pa.array(full))
+        for at in range(0, len(marked) - 1, size):
+            part = marked[at : at + size + 1]
+            hashes, numbers = np.unique(part, return_inverse=True)
+            # Without a mark in the chunk this is the number of no word.
+            start = int(np.searchsorted(hashes, _START)) if (part == _START).any() else len(hashes)
+            n_words = int((part[1:] != _START).sum())
+            held = ids.slice(doc[at], doc[at + len(part) - 1] - doc[at] + 1).to_pylist()
+            values = [chunk, n_words, start, numbers.astype(np.uint32).tobytes(), hashes.tobytes()]
+            columns = [pa.array([v]) for v in values] + [pa.array([held], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "n_words", "start", "words", "hashes", "doc_ids"])
+            chunk += 1
+
+
+class _Grams:
+    """The word pairs of a chunk: where each stands, and the hashes that name it and its words."""
+
+    def __init__(self, start: int, words: bytes, hashes: bytes):
+        numbers, self.hashes = np.frombuffer(words, np.uint32).astype(np.int64), np.frombuffer(hashes, np.uint64)
+        self.doc = np.cumsum(numbers[1:] == start)
+        word = numbers[1:] != start
+        self.doc = self.doc[word]
+        codes = numbers[:-1][word] * len(self.hashes) + numbers[1:][word]
+        codes, self.place, self.counts = np.unique(codes, return_inverse=True, return_counts=True)
+        self.first, self.second = np.divmod(codes, len(self.hashes))
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Names of each distinct pair, and of each distinct word as first and as second of a pair."""
+        pairs = mix(mix(self.hashes)[self.first] + self.hashes[self.second])
+        return pairs, mix(self.hashes ^ np.uint64(1)), mix(self.hashes ^ np.uint64(2))
+
+
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, gram, n) of each chunk's distinct pairs and words."""
+    for batch in batches:
+        for chunk, start, words, hashes in zip(*[c.to_pylist() for c in batch.columns]):
+            grams = _Grams(start, words, hashes)
+            counts = [grams.counts]
+            counts += [np.bincount(side, grams.counts, len(grams.hashes)).astype(np.int64) for side in (grams.first, grams.second)]
+            for keys, n in zip(grams.keys(), counts):
+                keys, n = keys[n > 0].view(np.int64), n[n > 0]
+                for i in range(0, len(keys), 100_000):
+                    part = keys[i : i + 100_000]
+                    yield pa.RecordBatch.from_arrays([np.full(len(part), chunk), part, n[i : i + 100_000]], ["chunk", "gram", "n"])
 
 
 def backoff_scores(
     docs: DataFrame,
     min_count: int = 2,
     backoff: float = 0.4,
-    words_per_part: int = 2_000_000,
-    frequent_share: int = 2000,
+    words_per_chunk: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -77,73 +95,38 @@ def backoff_scores(
     start mark. Null and empty texts have no words, a sum of 0 and a null mean. Rows that share an
     id (or have none) are scored as one document. An empty table gives an empty result."""
     rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
-    total, hot, hot_totals = _frequent_words(rows, frequent_share, 2 * frequent_share)
-    buckets = max(1, -(-total // words_per_part))
-
-    def deal(side: int):
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, words, starts in word_batches(batches):
-                pair = (_before(words, starts), words)
-                key, other = pair[side], pair[1 - side]
-                spread = np.isin(key, hot)
-                bucket = mix(np.where(spread, key ^ (other >> np.uint64(1)), key)) % np.uint64(buckets)
-                doc = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), np.diff(starts))
-                order = np.lexsort((key, bucket))
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(ends)):
-                    at = order[ends[b] : ends[b + 1]]
-                    begins = np.flatnonzero(np.append(True, key[at][1:] != key[at][:-1]))
-                    runs = np.diff(np.append(begins, len(at))).astype(np.uint32)
-                    # 48 bits tell the partners of one word apart.
-                    others = (other[at] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
-                    found, number = np.unique(doc[at], return_inverse=True)
-                    number = number.astype(np.uint16 if len(found) <= 65536 else np.uint32)
-                    values = [int(b), key[at][begins].tobytes(), runs.tobytes(), others.tobytes(), number.tobytes()]
-                    columns = [pa.array([v]) for v in values] + [pa.array([batch.column(1).take(pa.array(found)).to_pylist()], pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "runs", "others", "docs", "doc_ids"])
-
-        return run
-
-    def score(side: int):
-        def run(table: pa.Table) -> pa.Table:
-            keys, others, docs, doc_ids, offset = [], [], [], [], 0
-            for row in table.to_batches():
-                for r in row.to_pylist():
-                    key = np.repeat(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["runs"], np.uint32))
-                    wide = np.zeros((len(key), 8), np.uint8)
-                    wide[:, :6] = np.frombuffer(r["others"], np.uint8).reshape(-1, 6)
-                    doc = np.frombuffer(r["docs"], np.uint16 if len(r["docs"]) == 2 * len(key) else np.uint32)
-                    keys.append(key)
-                    others.append(wide.view(np.uint64).ravel())
-                    docs.append(doc + np.int64(offset))
-                    doc_ids += r["doc_ids"]
-                    offset += len(r["doc_ids"])
-            key, other, doc = np.concatenate(keys), np.concatenate(others), np.concatenate(docs)
-            _, number, pairs = np.unique(mix(key) + other, return_inverse=True, return_counts=True)
-            words, at, counts = np.unique(key, return_inverse=True, return_counts=True)
-            if len(hot_totals[side]):
-                place = np.minimum(np.searchsorted(hot, words), len(hot) - 1)
-                counts = np.where(hot[place] == words, hot_totals[side][place], counts)
-            seen = pairs[number] >= min_count
-            if side == 0:
-                value = np.where(seen, np.log(pairs[number]) - np.log(counts[at]), 0.0)
-            else:
-                value = np.where(seen, 0.0, math.log(backoff) + np.log(counts[at]) - math.log(total))
-            sums = np.bincount(doc, value, offset)
-            n = np.bincount(doc, minlength=offset) * side
-            return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "log_score": sums, "n_words": n.astype(np.int64)})
-
-        return run
-
-    result = rows.select("doc_id", F.lit(0.0).alias("log_score"), F.lit(0).cast("long").alias("n_words"))
-    for side in (0, 1):
-        parts = rows.mapInArrow(deal(side), _PART).groupBy("bucket")
-        sums = parts.applyInArrow(score(side), "doc_id long, log_score double, n_words long").groupBy("doc_id")
-        result = result.unionByName(
-            staged(sums.agg(F.sum("log_score").alias("log_score"), F.sum("n_words").alias("n_words")), "backoff-scores")
-        )
+    chunks = staged(rows.mapInArrow(lambda batches: _chunks(batches, words_per_chunk), _CHUNK), "word-chunks")
+    total = chunks.agg(F.sum("n_words")).first()[0] or 1
+    listed = chunks.select("chunk", "start", "words", "hashes").mapInArrow(_listed, "chunk long, gram long, n long")
+    # What occurs once in the corpus needs no count; the table and the join share one shuffle.
+    listed = listed.repartition("gram")
+    counts = listed.groupBy("gram").agg(F.sum("n").alias("total")).where("total > 1")
+    found = listed.select("chunk", "gram").join(counts, "gram").select("chunk", "gram", "total")
+
+    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        (row,) = chunk.to_pylist()
+        grams = _Grams(row["start"], row["words"], row["hashes"])
+        known, n = found["gram"].to_numpy().view(np.uint64), found["total"].to_numpy()
+        order = np.argsort(known)
+        known, n = np.append(known[order], np.uint64(0)), np.append(n[order], 1)
+
+        def count(keys: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(known[:-1], keys)
+            return np.where(known[at] == keys, n[at], 1)
+
+        pairs, first, second = map(count, grams.keys())
+        seen = np.log(pairs) - np.log(first)[grams.first]
+        unseen = math.log(backoff) + np.log(second)[grams.second] - math.log(total)
+        value = np.where(pairs >= min_count, seen, unseen)[grams.place]
+        held = len(row["doc_ids"])
+        sums, words = np.bincount(grams.doc, value, held), np.bincount(grams.doc, minlength=held)
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "log_score": sums, "n_words": words})
+
+    scored = chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(score, "doc_id long, log_score double, n_words long")
+    none = rows.select("doc_id", F.lit(0.0).alias("log_score"), F.lit(0).cast("long").alias("n_words"))
     return (
-        result.groupBy("doc_id")
+        none.unionByName(scored)
+        .groupBy("doc_id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
         .withColumn("mean_log_score", F.expr("try_divide(log_score, n_words)"))
     )
