@@ -6,9 +6,9 @@ owns the share ``w`` of all slots is released at slot ``floor(j / w)`` and due b
 source is less than one block away from its share. The schedule repeats after ``period`` slots:
 only that bounded pattern is worked out ahead, everything per document is DataFrame work.
 
-Shares that follow from the sources' own volume may belong to any number of sources. There each
-document's slot follows from its place in its source alone: place and share give a slot between the
-block's release and deadline, so every source keeps to its share and no pattern is needed.
+Shares that follow from the sources' own volume may belong to any number of sources. Sources of about
+the same volume, and so of the same weight, take part as one, with the sum of their weights, and take
+turns at its slots. There are only as many such groups as steps between the least and greatest volume.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def mix_sources(
     weights: Mapping[str, float] | None = None,
     temperature: float = 0.7,
     block_chars: int = 50_000,
-    period: int = 4096,
+    period: int = 16_384,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -83,92 +83,88 @@ def mix_sources(
         (F.coalesce(F.char_length(docs[text_col]), F.lit(0)) + 1).cast("long").alias("size"),
     )
     if weights is None:
-        return _by_volume(rows.withColumn("mix_source", F.coalesce("source", F.lit(NO_SOURCE))), temperature, block_chars)
-    return _by_pattern(rows, weights, block_chars, period)
+        return _by_volume(rows.withColumn("mix_source", F.coalesce("source", F.lit(NO_SOURCE))), temperature, block_chars, period)
+    return _by_name(rows, weights, block_chars, period)
 
 
-def _placed(rows: DataFrame, block_chars: int, spread: bool) -> DataFrame:
-    """Each document's ``place`` in the shuffled text of its source, the ``block`` there, and the source's ``volume``.
-
-    The place is where the document begins or, with ``spread``, a fixed random point within it, so
-    that sources of few documents do not all come first."""
-    # A running total per source in two steps: buckets of about sqrt(rows) rows, then their sums.
+def _placed(rows: DataFrame, block_chars: int) -> DataFrame:
+    """Each document's ``place`` in the shuffled text of its ``unit``, and the ``block`` there."""
+    # A running total per unit in two steps: buckets of about sqrt(rows) rows, then their sums.
     buckets = max(1, math.isqrt(rows.count()))
     rows = rows.withColumn("shuffled", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
-    source = Window.partitionBy("mix_source")
-    before = source.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("unit").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy("mix_source", "bucket")
+        rows.groupBy("unit", "bucket")
         .agg(F.sum("size").alias("bucket_size"))
-        .select(
-            "mix_source",
-            "bucket",
-            F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("bucket_start"),
-            F.sum("bucket_size").over(source).alias("volume"),
-        )
+        .select("unit", "bucket", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("bucket_start"))
     )
-    inside = (
-        Window.partitionBy("mix_source", "bucket")
-        .orderBy("shuffled", "doc_id", "size")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = F.pmod(F.xxhash64("shuffled"), F.col("size")) if spread else F.lit(0)
+    inside = Window.partitionBy("unit", "bucket").orderBy("shuffled", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(starts, ["mix_source", "bucket"])
-        .withColumn("place", F.col("before") + F.col("bucket_start") + within)
+        .join(starts, ["unit", "bucket"])
+        .withColumn("place", F.col("before") + F.col("bucket_start"))
         .withColumn("block", F.floor(F.col("place") / F.lit(block_chars)))
     )
 
 
-def _by_volume(rows: DataFrame, temperature: float, block_chars: int) -> DataFrame:
-    """Slots by each source's share, its volume to the power of ``temperature`` over the sum of all."""
-    weight = F.pow(F.col("volume").cast("double"), F.lit(temperature))
+def _by_volume(rows: DataFrame, temperature: float, block_chars: int, period: int) -> DataFrame:
+    """Slots by each source's volume to the power of ``temperature``."""
     volumes = rows.groupBy("mix_source").agg(F.sum("size").alias("volume"))
-    total = volumes.agg(F.sum(weight)).first()[0] or 1.0
-    share = weight / F.lit(total)
-    return _placed(rows, block_chars, spread=True).select(
-        "row",
-        "doc_id",
+    # Steps of 5%: some 600 groups for volumes of up to 10**13.
+    step = F.floor(F.log("volume") * 20).cast("string")
+    is_small = F.col("volume") < block_chars
+    volumes = volumes.withColumn("turn", F.when(is_small, F.concat(F.lit("small "), step)).otherwise(step))
+    groups = volumes.groupBy("turn").agg(F.sum(F.pow("volume", F.lit(temperature))).alias("weight")).collect()
+    # Sources that do not fill a block are shuffled together, so that their group's blocks are full.
+    large = volumes.where(~is_small)
+    order = Window.partitionBy("turn")
+    turns = large.select(
         "mix_source",
-        "block",
-        F.floor(F.col("block") / share).alias("release"),
-        F.ceil((F.col("block") + 1) / share).alias("deadline"),
-        F.floor(F.col("place") / F.lit(block_chars) / share).alias("slot"),
-        "place",
+        "turn",
+        (F.row_number().over(order.orderBy(F.xxhash64("mix_source"), "mix_source")) - 1).alias("rank"),
+        F.count("*").over(order).alias("members"),
+        F.struct("turn", "mix_source").alias("unit"),
     )
+    joint = F.struct("turn", F.lit(None).cast("string").alias("mix_source")).alias("unit")
+    small = volumes.where(is_small).select("mix_source", "turn", F.lit(0).alias("rank"), F.lit(1).alias("members"), joint)
+    return _scheduled(rows.join(turns.unionByName(small), "mix_source"), {g.turn: g.weight for g in groups}, block_chars, period)
 
 
-def _by_pattern(rows: DataFrame, weights: Mapping[str, float], block_chars: int, period: int) -> DataFrame:
-    """Slots by the repeating pattern of the given shares."""
-    spark = rows.sparkSession
-    names = spark.createDataFrame([(k,) for k in weights], "source string")
+def _by_name(rows: DataFrame, weights: Mapping[str, float], block_chars: int, period: int) -> DataFrame:
+    """Slots by the given shares."""
+    names = rows.sparkSession.createDataFrame([(k,) for k in weights], "source string")
     weights = dict(weights)
     if not rows.join(F.broadcast(names), "source", "left_anti").isEmpty():
         weights.setdefault(OTHERS, min(weights.values(), default=1.0))
-    counts = slot_counts(weights, max(period, 4 * len(weights)))
-    period = sum(counts.values())
-    pattern = spark.createDataFrame(
-        [(k, j, slot) for k, j, slot in edf_pattern(counts)], "mix_source string, in_period long, in_period_slot long"
-    )
-    slots = spark.createDataFrame(list(counts.items()), "mix_source string, slots long")
     rows = (
         rows.join(F.broadcast(names.withColumn("mix_source", F.col("source"))), "source", "left")
         .withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHERS)))
-        .join(F.broadcast(slots), "mix_source")
+        .withColumns({"turn": F.col("mix_source"), "unit": F.col("mix_source"), "rank": F.lit(0), "members": F.lit(1)})
     )
+    return _scheduled(rows, weights, block_chars, period)
+
+
+def _scheduled(rows: DataFrame, weights: Mapping[str, float], block_chars: int, period: int) -> DataFrame:
+    """Slots by the repeating pattern of the weights of each ``turn``; its ``members`` use them by ``rank``."""
+    spark = rows.sparkSession
+    counts = slot_counts(weights, max(period, 4 * len(weights)))
+    period = sum(counts.values())
+    pattern = spark.createDataFrame(edf_pattern(counts), "turn string, in_period long, in_period_slot long")
+    slots = spark.createDataFrame(list(counts.items()), "turn string, slots long")
     return (
-        _placed(rows, block_chars, spread=False)
-        .withColumn("in_period", F.col("block") % F.col("slots"))
-        .join(F.broadcast(pattern), ["mix_source", "in_period"])
+        _placed(rows, block_chars)
+        .join(F.broadcast(slots), "turn")
+        .withColumn("turn_block", F.col("block") * F.col("members") + F.col("rank"))
+        .withColumn("in_period", F.col("turn_block") % F.col("slots"))
+        .join(F.broadcast(pattern), ["turn", "in_period"])
         .select(
             "row",
             "doc_id",
             "mix_source",
             "block",
-            F.floor(F.col("block") * period / F.col("slots")).alias("release"),
-            F.ceil((F.col("block") + 1) * period / F.col("slots")).alias("deadline"),
-            (F.floor(F.col("block") / F.col("slots")) * period + F.col("in_period_slot")).alias("slot"),
+            F.floor(F.col("turn_block") * period / F.col("slots")).alias("release"),
+            F.ceil((F.col("turn_block") + 1) * period / F.col("slots")).alias("deadline"),
+            (F.floor(F.col("turn_block") / F.col("slots")) * period + F.col("in_period_slot")).alias("slot"),
             "place",
         )
     )
