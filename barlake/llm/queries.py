@@ -20,8 +20,6 @@ from barlake.llm.toxicity import toxicity_scorer
 from barlake.llm.word_bpe import decode_ids, encode_texts
 from barlake.sources.lake import work_root
 
-VOCABULARY = 50_257
-
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -53,9 +51,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ids of all documents in 16 bits each, read the files back, and list the documents."""
+    """Write the ids of all documents in as few bits as they need, read the files back, and list the documents."""
     root = work_root(spark, "token-table")
-    write_token_table(_read(spark, folder, "documents"), root, _tokenizer(), VOCABULARY)
+    write_token_table(_read(spark, folder, "documents"), root, _tokenizer())
     return read_token_table(spark, root).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tokens import encoded_rows
+from barlake.llm.tokens import encoded_rows, vocabulary_size
 
 BLOCK_SCHEMA = (
     "part int, block int, block_start long, n_ids long, bits int, payload binary, doc_ids array<long>, offsets array<long>"
@@ -45,7 +45,9 @@ def bits_for(vocabulary: int) -> int:
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
-    """Unsigned ids packed into ``bits`` bits each, lowest bit first."""
+    """Unsigned ids packed into ``bits`` bits each, lowest bit first. An id that needs more is an error."""
+    if len(ids) and int(ids.max()) >> bits:
+        raise ValueError(f"id {ids.max()} does not fit into {bits} bits")
     if bits in (8, 16, 32):
         return ids.astype(f"<u{bits // 8}").tobytes()
     pieces = [
@@ -74,7 +76,7 @@ def write_token_table(
     docs: DataFrame,
     root: str,
     tokenizer_path: str,
-    vocabulary: int,
+    vocabulary: int | None = None,
     end_id: int = 0,
     block_ids: int = 262_144,
     id_col: str = "doc_id",
@@ -83,8 +85,10 @@ def write_token_table(
     """Encode every whole text, add ``end_id``, and write the ids in ascending id order under ``root``.
 
     A null text is empty and has only the end id; a null document id sorts first. A document is
-    never split: one longer than ``block_ids`` is a block of its own."""
-    bits = bits_for(vocabulary)
+    never split: one longer than ``block_ids`` is a block of its own. Ids take the bits that a
+    ``vocabulary`` of this size needs, by default that of the tokenizer. An empty table gives a
+    token table without documents."""
+    bits = bits_for(vocabulary or max(vocabulary_size(tokenizer_path), end_id + 1))
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -145,7 +149,7 @@ def read_token_table(spark: SparkSession, root: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return (
-        blocks.join(parts, "part")
+        blocks.join(F.broadcast(parts), "part")
         .select((F.col("part_start") + F.col("block_start")).alias("start"), "n_ids", "bits", "payload", "doc_ids", "offsets")
         .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
     )

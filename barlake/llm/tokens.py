@@ -168,6 +168,18 @@ def encoder(path: str) -> WordMemoEncoder:
     return WordMemoEncoder(path)
 
 
+def release_encoders() -> None:
+    """Free the encoders that this worker keeps from earlier tasks."""
+    encoder.cache_clear()
+
+
+def vocabulary_size(path: str) -> int:
+    """One more than the largest id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(path).get_vocab().values()) + 1
+
+
 def encoded_rows(batches: Iterable, path: str, end_id: int, chars: int = 2_000_000) -> Iterator[tuple[list, np.ndarray]]:
     """(row values, ids with the end id) of each row of Arrow batches whose first column is the text.
 
