@@ -76,9 +76,15 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "exact-kept",
     )
     body = F.coalesce(docs[text_col], F.lit(""))
-    kept = docs.join(stay, docs[id_col].eqNullSafe(stay["_id"]) & (sha256(body) == stay["_digest"]))
-    once = kept.where("_n = 1").select(*[docs[c] for c in docs.columns])
+
+    def matching(condition: str) -> tuple[DataFrame, DataFrame]:
+        some = stay.where(condition)
+        return docs.join(some, docs[id_col].eqNullSafe(some["_id"]) & (sha256(body) == some["_digest"])), some
+
+    columns = [docs[c] for c in docs.columns]
+    once = matching("_n = 1")[0].select(*columns)
     if stay.where("_n > 1").isEmpty():
         return once
-    again = kept.where("_n > 1").dropDuplicates(["_id", "_digest"]).select(*[docs[c] for c in docs.columns])
-    return once.unionByName(again)
+    again, some = matching("_n > 1")
+    again = again.select(F.struct(*columns).alias("row"), some["_id"], some["_digest"]).dropDuplicates(["_id", "_digest"])
+    return once.unionByName(again.select("row.*"))

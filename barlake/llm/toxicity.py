@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.staging import staged
+from barlake.llm.tokens import release_encoders
 from barlake.llm.words import mix, word_batches
 
 _START = np.uint64(0x5851F42D4C957F2D)
@@ -143,7 +144,7 @@ def toxicity_scorer(
     ]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # 2 * max_docs rows at most
     sample = docs.join(chosen, docs[id_col] == chosen["_id"]).select(
-        docs[text_col].alias("text"), "toxic", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(_FOLDS)).alias("fold")
+        docs[text_col].alias("text"), chosen["toxic"], F.pmod(F.xxhash64(chosen["_id"], F.lit(1)), F.lit(_FOLDS)).alias("fold")
     )
     models = _fit(staged(_contexts(sample), "toxic-contexts"), discount)
     if not models:
@@ -158,11 +159,13 @@ def toxicity_scorer(
             yield pa.RecordBatch.from_arrays([pa.array(by_model[fold, np.arange(len(fold))]), rows.column(1)], ["x", "y"])
 
     fit = sample.mapInArrow(calibrate, "x double, y long").toArrow()
+    held.destroy()
     slope, intercept = _logistic(fit["x"].to_numpy(), fit["y"].to_numpy().astype(float))
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
+        release_encoders()  # Scoring may follow packing in the same worker.
         parts = [
             shared.value.evidence(words, starts, passage)
             for _, words, starts in word_batches([pa.RecordBatch.from_arrays([text], ["text"])])
