@@ -2,8 +2,8 @@
 
 A word after another scores ``log(c(u w) / c(u))`` where the pair occurs often enough, and else
 ``log(a * c(w) / n)``. The texts are stored as chunks of word numbers. Each chunk lists its distinct
-n-grams with their counts there; Spark partitions these lists by the n-gram's hash, sums them to one
-count table, and joins the table back to the lists. A frequent n-gram is thus one row per chunk,
+n-grams with their counts there; Spark partitions these lists by the n-gram's hash, where they are
+summed to one count table and joined with it. A frequent n-gram is thus one row per chunk,
 however often it occurs. The counts return to their chunks, where each document's scores are summed.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.staging import staged
@@ -98,10 +98,10 @@ def backoff_scores(
     chunks = staged(rows.mapInArrow(lambda batches: _chunks(batches, words_per_chunk), _CHUNK), "word-chunks")
     total = chunks.agg(F.sum("n_words")).first()[0] or 1
     listed = chunks.select("chunk", "start", "words", "hashes").mapInArrow(_listed, "chunk long, gram long, n long")
-    # What occurs once in the corpus needs no count; the table and the join share one shuffle.
-    listed = listed.repartition("gram")
-    counts = listed.groupBy("gram").agg(F.sum("n").alias("total")).where("total > 1")
-    found = listed.select("chunk", "gram").join(counts, "gram").select("chunk", "gram", "total")
+    # The lists meet the count table where it is summed, so they are shuffled once. What occurs once
+    # in the corpus needs no count.
+    total_n = F.sum("n").over(Window.partitionBy("gram")).alias("total")
+    found = staged(listed.select("chunk", "gram", total_n).where("total > 1"), "gram-counts")
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = chunk.to_pylist()
