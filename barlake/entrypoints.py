@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from barlake.functions.timestamps import parse_bar_timestamp
 from barlake.operators import approx, candles, drift, generator, outliers, quality, repair, rollups, series
 from barlake.operators.dedup import dedup_bars, silver_from_bronze
-from barlake.plans import jobs, lineage, requests
+from barlake.plans import jobs, lineage, requests, validated
 from barlake.schemas import BRONZE_FIELDS, DAY_COLS, GOLD_SCHEMA
 from barlake.sources import bronze as bronze_src
 from barlake.sources import landing, recovery
@@ -111,6 +111,13 @@ def gold_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return read_gold(spark, f"{root}/gold")
 
 
+def validated_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quarantine, silver and gold with only sound bars counted, and return the gold mart."""
+    root = work_root(spark, "validated")
+    validated.validated_backfill_job(spark, bronze_of(Tables(spark, folder)), root)
+    return read_gold(spark, f"{root}/gold")
+
+
 def gold_in_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The gold mart computed in one plan from the tables, without writing any layer."""
     return gold_of(Tables(spark, folder))

@@ -87,29 +87,33 @@ def _number(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
-def ohlc_violations(silver: DataFrame) -> DataFrame:
-    """One row per silver bar and broken rule of a well-formed price bar."""
-    prices = ["price_open", "price_high", "price_low", "price"]
-    body = ["price_open", "price"]
+def broken_bar_rules(close: str = "price", volume: str = "volume") -> Column:
+    """Names of the rules of a well-formed price bar that a row breaks, as an array."""
+    prices = ["price_open", "price_high", "price_low", close]
+    body = ["price_open", close]
     rules = [
         ("missing_price", F.exists(F.array(*[F.col(c).isNull() for c in prices]), lambda x: x)),
         ("nan_price", F.exists(F.array(*[F.coalesce(F.isnan(c), F.lit(False)) for c in prices]), lambda x: x)),
         ("non_positive_price", F.exists(F.array(*[_number(c) & (F.col(c) <= 0) for c in prices]), lambda x: x)),
         (
             "low_above_body",
-            _number("price_low") & _number("price_open") & _number("price")
+            _number("price_low") & _number("price_open") & _number(close)
             & (F.col("price_low") > F.least(*body)),
         ),
         (
             "high_below_body",
-            _number("price_high") & _number("price_open") & _number("price")
+            _number("price_high") & _number("price_open") & _number(close)
             & (F.col("price_high") < F.greatest(*body)),
         ),
-        ("bad_volume", ~_number("volume") | (F.col("volume") <= 0)),
+        ("bad_volume", ~_number(volume) | (F.col(volume) <= 0)),
     ]
-    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def ohlc_violations(silver: DataFrame) -> DataFrame:
+    """One row per silver bar and broken rule of a well-formed price bar."""
     return silver.select(
-        *DAY_COLS, "asset", "timestamp", "engine_metadata_load_id", F.explode(broken).alias("rule")
+        *DAY_COLS, "asset", "timestamp", "engine_metadata_load_id", F.explode(broken_bar_rules()).alias("rule")
     )
 
 
