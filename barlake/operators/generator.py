@@ -3,7 +3,7 @@
 Every random draw is a hash of (seed, slot, day, minute, draw name), so the same seed gives the
 same table under any partitioning or cluster size, another seed gives other values, and one
 day's values do not depend on which other days are generated. The work is spread by slot and
-day before the 1,440 minutes of each are expanded.
+day before the 1,440 minutes of each are expanded, a few hundred slot-days to a task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barlake.functions.timestamps import minute_text
 
 MINUTES_PER_DAY = 1440
+SLOT_DAYS_PER_TASK = 200
 
 # Ranges of the extractor's random draws.
 MAJOR_START = (10.0, 50000.0)
@@ -41,9 +42,13 @@ def minute_grid(
     ticker_slots: DataFrame, first_day: str = "2025-09-01", last_day: str = "2025-10-30", partitions: int | None = None
 ) -> DataFrame:
     """Every active slot times every minute 0-1439 of every day; slots sharing a ticker stay
-    separate rows. ``timestamp`` is the minute as ``yyyy-MM-dd HH:mm:00`` text."""
+    separate rows. ``timestamp`` is the minute as ``yyyy-MM-dd HH:mm:00`` text.
+
+    Without ``partitions``, the slots are counted first: before they are expanded, slot-days are so small
+    that Spark would put them all into one task."""
     days = active_slot_days(ticker_slots, first_day, last_day)
-    days = days.repartition(partitions, "slot_id", "day") if partitions else days.repartition("slot_id", "day")
+    partitions = partitions or -(-days.count() // SLOT_DAYS_PER_TASK) or 1
+    days = days.repartition(partitions, "slot_id", "day")
     grid = days.select(
         "slot_id", "asset_ticker", "tier", "day",
         F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1))).alias("minute"),

@@ -8,6 +8,9 @@ import io
 from pyspark.sql import functions as F
 
 from barlake import entrypoints as q
+from barlake.operators import generator
+from barlake.schemas import BRONZE_FIELDS, DAY_COLS
+from barlake.sources import landing
 from barlake.sources.lake import read_silver, write_silver
 
 
@@ -45,3 +48,10 @@ def test_pairwise_jobs_never_build_all_pairs_with_joins(spark, small):
     assert "FlatMapGroupsInPandas" in text
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"):
         assert bad not in text
+
+
+def test_slot_days_are_spread_before_they_are_expanded(spark):
+    slots = spark.range(40).selectExpr("id as slot_id", "concat('T', id) as asset_ticker", "'alt' as tier", "date'2025-01-01' as listed_on", "cast(null as date) as delisted_on")
+    walk = generator.compound_prices(generator.seeded_draws(generator.minute_grid(slots, "2025-09-01", "2025-10-30"), 1))
+    sizes = [r["count"] for r in walk.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * 60 * 1440 and max(sizes) < 2 * generator.SLOT_DAYS_PER_TASK * 1440
