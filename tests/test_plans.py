@@ -55,3 +55,13 @@ def test_slot_days_are_spread_before_they_are_expanded(spark):
     walk = generator.compound_prices(generator.seeded_draws(generator.minute_grid(slots, "2025-09-01", "2025-10-30"), 1))
     sizes = [r["count"] for r in walk.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40 * 60 * 1440 and max(sizes) < 2 * generator.SLOT_DAYS_PER_TASK * 1440
+
+
+def test_joins_on_bronze_objects_do_not_read_the_path_again(spark, scratch_dir):
+    day = spark.sql("select '2025' year, '09' month, '01' day, 'a/b+c %.json' object")
+    bars = day.selectExpr("*", "'2025-09-01 00:00:00' timestamp", "'X' asset_ticker", *[f"1D {c}" for c in BRONZE_FIELDS[2:7]], "1L engine_metadata_load_id")
+    landing.land_records(bars, scratch_dir)
+    joined = landing.read_bronze(spark, scratch_dir).join(day, [*DAY_COLS, landing.OBJECT_COL])
+    assert joined.count() == 1
+    assert "isnotnull(coalesce" not in plan(joined).lower() and "isnotnull(split" not in plan(joined).lower()
+    assert not any(landing.read_bronze(spark, scratch_dir).schema[c].nullable for c in [*DAY_COLS, landing.OBJECT_COL])
