@@ -52,43 +52,26 @@ def forward_fill_minutes(silver: DataFrame) -> DataFrame:
     """A complete minute series per path day and asset from its first bar through 23:59,
     carrying the last known close (NaN included) into minutes without a bar.
 
-    One shuffle by day and asset serves everything: a first window finds each group's first
-    minute, the group's earliest bar also emits the grid of minutes from there to 23:59, and a
-    second window over the same partitioning carries prices forward, with the bars of a minute
-    ordered before its grid row.
+    Each minute's last bar learns the carried price and the minute of the bar that follows from one
+    window, and only then fills the minutes up to it, so no filled row is ever sorted.
     """
+    w = Window.partitionBy(*DAY_ASSET).orderBy("timestamp")
     minute = _minute(F.col("timestamp"))
-    group_w = Window.partitionBy(*DAY_ASSET)
-    bars = on_path_day(silver).select(*DAY_ASSET, "timestamp", "price", minute.alias("minute")).select(
-        "*",
-        F.min("minute").over(group_w).alias("_first"),
-        F.row_number().over(group_w.orderBy("timestamp")).alias("_rn"),
-    )
+    step = F.expr("INTERVAL 1 MINUTE")
     day_end = F.make_timestamp_ntz(
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"), F.lit(23), F.lit(59), F.lit(0)
     )
-    row_type = "struct<minute:timestamp_ntz,timestamp:timestamp_ntz,price:double,kind:int>"
-    as_bar = F.array(
-        F.struct(F.col("minute"), F.col("timestamp"), F.col("price"), F.lit(0).alias("kind")).cast(row_type)
-    )
-    grid = F.transform(
-        F.sequence("_first", day_end, F.expr("INTERVAL 1 MINUTE")),
-        lambda m: F.struct(
-            m.alias("minute"),
-            F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-            F.lit(None).cast("double").alias("price"),
-            F.lit(1).alias("kind"),
-        ).cast(row_type),
+    bars = on_path_day(silver).select(
+        *DAY_ASSET,
+        minute.alias("bar_minute"),
+        F.last("price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("price"),
+        F.coalesce(_minute(F.lead("timestamp").over(w)), day_end + step).alias("next_minute"),
     )
-    rows = F.when(F.col("_rn") == 1, F.concat(as_bar, grid)).otherwise(as_bar)
-    exploded = bars.select(*DAY_ASSET, F.explode(rows).alias("r")).select(*DAY_ASSET, "r.*")
-    w = Window.partitionBy(*DAY_ASSET).orderBy("minute", "kind", "timestamp")
-    filled = F.coalesce(~((F.lag("kind").over(w) == 0) & (F.lag("minute").over(w) == F.col("minute"))), F.lit(True))
-    carried = F.last("price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    minutes = F.explode(F.sequence("bar_minute", F.col("next_minute") - step, step)).alias("minute")
     return (
-        exploded.select(*DAY_ASSET, "minute", carried.alias("price"), filled.alias("filled"), "kind")
-        .where(F.col("kind") == 1)
-        .drop("kind")
+        bars.where("bar_minute < next_minute")
+        .select(*DAY_ASSET, minutes, "price", "bar_minute")
+        .select(*DAY_ASSET, "minute", "price", (F.col("minute") != F.col("bar_minute")).alias("filled"))
     )
 
 

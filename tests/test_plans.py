@@ -65,3 +65,9 @@ def test_joins_on_bronze_objects_do_not_read_the_path_again(spark, scratch_dir):
     assert joined.count() == 1
     assert "isnotnull(coalesce" not in plan(joined).lower() and "isnotnull(split" not in plan(joined).lower()
     assert not any(landing.read_bronze(spark, scratch_dir).schema[c].nullable for c in [*DAY_COLS, landing.OBJECT_COL])
+
+
+def test_filled_minutes_are_never_sorted(spark, small):
+    head = plan(q.forward_fill_minutes(spark, small)).split("\n\n")[0]
+    # Plans list the last step first: the minutes are filled in after the only sort of a group's bars.
+    assert head.index("Generate") < head.index("Window") and head[: head.index("Generate")].count("Sort") == 0
