@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from barlake.operators import generator
 from barlake.schemas import BRONZE_FIELDS, DAY_COLS
 from barlake.sources import landing
 from barlake.sources.lake import read_silver, write_silver
+from barlake.streaming.bronze_stream import start_lake_stream
 
 
 def plan(df) -> str:
@@ -71,3 +73,12 @@ def test_filled_minutes_are_never_sorted(spark, small):
     head = plan(q.forward_fill_minutes(spark, small)).split("\n\n")[0]
     # Plans list the last step first: the minutes are filled in after the only sort of a group's bars.
     assert head.index("Generate") < head.index("Window") and head[: head.index("Generate")].count("Sort") == 0
+
+
+def test_stream_state_has_one_folder_per_day_and_batch(spark, scratch_dir):
+    bars = spark.range(30).selectExpr("'2025' year", "'09' month", "'01' day", "concat('o', id) object", "'2025-09-01 00:00:00' timestamp", "concat('X', id) asset_ticker",
+                                      *[f"1D {c}" for c in BRONZE_FIELDS[2:7]], "id engine_metadata_load_id")
+    landing.land_records(bars, f"{scratch_dir}/bronze")
+    start_lake_stream(spark, *[f"{scratch_dir}/{n}" for n in ("bronze", "state", "silver", "gold", "checkpoint")]).awaitTermination()
+    assert read_silver(spark, f"{scratch_dir}/silver").count() == 30
+    assert sum(any(f.endswith(".parquet") for f in files) for _, _, files in os.walk(f"{scratch_dir}/state")) == 1
